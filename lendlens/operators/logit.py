@@ -84,7 +84,7 @@ def fit_logit_1d(
             # One coefficient pair per active group: bounded by the number of segments.
             coef_rows = [(*g, state[g][0], state[g][1]) for g in active]
             coef_schema = ", ".join(
-                [*(f"`{c}` {counts.schema[c].simpleString()}" for c in group_cols), "b0 double", "b1 double"]
+                [*(f"`{c}` {counts.schema[c].dataType.simpleString()}" for c in group_cols), "b0 double", "b1 double"]
             )
             coefs = spark.createDataFrame(coef_rows, coef_schema)
             joined = counts.join(F.broadcast(coefs), group_cols)
@@ -124,7 +124,7 @@ def fit_logit_1d(
         b0, b1 = (state[g] if ok else (None, None))
         rows.append((*g, b0, b1, n, ok))
     schema = ", ".join(
-        [*(f"`{c}` {counts.schema[c].simpleString()}" for c in group_cols),
+        [*(f"`{c}` {counts.schema[c].dataType.simpleString()}" for c in group_cols),
          "intercept double", "slope double", "rows_used bigint", "converged boolean"]
     )
     return spark.createDataFrame(rows, schema)

@@ -85,6 +85,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return lp is not None and os.path.exists(lp)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(conf).getFileStatus(p).isDirectory()
+    except Exception:
+        lp = local_path(path)
+        return lp is not None and os.path.isdir(lp)
+
+
 def table_done(spark: SparkSession, path: str) -> bool:
     """True when a table at ``path`` was written completely (Spark's success marker)."""
     return path_exists(spark, f"{path}/_SUCCESS")
