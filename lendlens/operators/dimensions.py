@@ -101,12 +101,12 @@ def clean_customers(customers: DataFrame, cfg: StudyConfig | None = None) -> Dat
     )
 
 
-def checkout_dates(checkouts: DataFrame, cfg: StudyConfig | None = None) -> DataFrame:
+def checkout_dates(checkouts: DataFrame, cfg: StudyConfig | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Parsed loan dates, loan length, late flag and whether the row passes the date checks.
 
     A loan is valid when both dates parse, the return is not before the
     checkout, neither date lies after ``cfg.as_of`` and the checkout falls in
-    ``cfg.study_year``.
+    ``cfg.study_year``.  Columns named in ``carry`` pass through unchanged.
     """
     cfg = cfg or StudyConfig()
     parsed = checkouts.select(
@@ -115,6 +115,7 @@ def checkout_dates(checkouts: DataFrame, cfg: StudyConfig | None = None) -> Data
         F.col("library_id"),
         parse_leading_date("date_checkout").alias("date_checkout"),
         parse_leading_date("date_returned").alias("date_returned"),
+        *carry,
     )
     out, back = F.col("date_checkout"), F.col("date_returned")
     diff = F.datediff(back, out)
@@ -136,4 +137,5 @@ def checkout_dates(checkouts: DataFrame, cfg: StudyConfig | None = None) -> Data
         diff.alias("date_diff"),
         (diff > cfg.late_after_days).alias("late_return"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
+        *carry,
     )

@@ -43,18 +43,21 @@ QUARANTINE_REASONS: tuple[str, ...] = (
 )
 
 
-def loan_facts(tables: Mapping[str, DataFrame], cfg: StudyConfig | None = None) -> DataFrame:
+def loan_facts(
+    tables: Mapping[str, DataFrame], cfg: StudyConfig | None = None, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Valid loans of the study year joined to cleaned branches, books and card holders.
 
     ``tables`` holds the normalized exports.  Branches are a small fixed table
     and are broadcast after a size check; books and card holders grow with the
-    data and are left to the optimizer.
+    data and are left to the optimizer.  Checkout columns named in ``carry``
+    are appended to the output.
     """
     cfg = cfg or StudyConfig()
     for name in REQUIRED_COLUMNS:
         check_columns(name, tables[name])
     loans = (
-        checkout_dates(tables["checkouts"], cfg)
+        checkout_dates(tables["checkouts"], cfg, carry)
         .where(F.col("valid"))
         .drop("valid")
     )
@@ -66,7 +69,7 @@ def loan_facts(tables: Mapping[str, DataFrame], cfg: StudyConfig | None = None)
         .join(books, "book_id", "inner")
         .join(customers, "customer_id", "inner")
     )
-    return joined.select(*LOAN_FACT_COLUMNS)
+    return joined.select(*LOAN_FACT_COLUMNS, *carry)
 
 
 def _distinct_ids(df: DataFrame, flag: str) -> DataFrame:

@@ -87,6 +87,10 @@ class LoanStudy:
             _WRITTEN[key] = path
         return self.spark.read.parquet(path)
 
+    def adopt(self, what: str, path: str, *extra) -> None:
+        """Use an already written table at ``path`` as this study's ``what``."""
+        _WRITTEN[self._key(what, *extra)] = path
+
     def facts(self) -> DataFrame:
         """The written loan facts table."""
         return self.written("loan_facts", lambda: loan_facts(self.tables, self.cfg))

@@ -101,5 +101,30 @@ def table_done(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path``; empty when it does not exist."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            return []
+        return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+    except Exception:
+        lp = local_path(path)
+        if lp is None or not os.path.isdir(lp):
+            return []
+        return sorted(d for d in os.listdir(lp) if os.path.isdir(os.path.join(lp, d)))
+
+
+def completed_attempt(spark: SparkSession, base: str) -> str | None:
+    """The first completely written attempt folder under ``base``, if any."""
+    for name in list_dirs(spark, base):
+        if table_done(spark, f"{base}/{name}"):
+            return f"{base}/{name}"
+    return None
+
+
 def new_token() -> str:
     return uuid.uuid4().hex
