@@ -65,6 +65,9 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     commits = os.path.join(chk.replace("file:", ""), "commits")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
     os.remove(os.path.join(commits, str(last)))
+    sidecar = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(sidecar):
+        os.remove(sidecar)
     run_once()
     got = streaming.read_loan_facts_stream_output(spark, out)
     assert same_rows(got, study.facts())
