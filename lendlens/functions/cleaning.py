@@ -105,8 +105,8 @@ def parse_leading_date(c: ColumnOrName) -> Column:
     Trailing text is ignored; another separator, a missing part or an
     impossible date gives null.
     """
-    ymd = F.regexp_extract(_col(c), LEADING_YMD, 0)
-    return F.when(ymd != "", ymd.try_cast("date"))
+    # No match extracts empty text, which try_cast turns into null.
+    return F.regexp_extract(_col(c), LEADING_YMD, 0).try_cast("date")
 
 
 def has_leading_date(c: ColumnOrName) -> Column:

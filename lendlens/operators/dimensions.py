@@ -120,14 +120,11 @@ def checkout_dates(checkouts: DataFrame, cfg: StudyConfig | None = None, carry:
     out, back = F.col("date_checkout"), F.col("date_returned")
     diff = F.datediff(back, out)
     as_of = F.lit(cfg.as_of).cast("date")
-    valid = (
-        out.isNotNull()
-        & back.isNotNull()
-        & (diff >= 0)
-        & (out <= as_of)
-        & (back <= as_of)
-        & (F.year(out) == cfg.study_year)
-    )
+    # A non-negative difference needs both dates, and puts the checkout no
+    # later than the return, so the return bound also bounds the checkout.
+    # Each parsed date is referenced as few times as possible because the
+    # row filter re-evaluates the date parsing at every reference.
+    valid = (diff >= 0) & (back <= as_of) & (F.year(out) == cfg.study_year)
     return parsed.select(
         "book_id",
         "customer_id",

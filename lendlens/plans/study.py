@@ -2,7 +2,14 @@
 
 ``LoanStudy`` reads and normalizes the exports, builds the loan facts and
 writes them once into the shared folder; every report then reads the written
-table instead of recomputing the joins.  Within one Spark application, studies
+table instead of recomputing the joins.  The branch, book and card-holder
+exports are staged (written once, normalized) because many jobs clean and
+join them.  The checkouts, which carry nearly all the data, are read straight
+from their export and normalized in the scan's projection, so a large,
+well-split fact table is never copied before the loan facts are written.
+Only a checkouts export that arrives in fewer splits than the cluster has
+cores (and is therefore small) is staged too, spread over all cores, because
+the date checks would otherwise run in its few scan tasks.  Within one Spark application, studies
 over the same unchanged files and configuration share those written tables.
 """
 
@@ -16,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlens.config import StudyConfig
 from lendlens.operators.facts import loan_facts
 from lendlens.sources.exports import (
+    DIMENSION_NAMES,
     TABLE_NAMES,
     read_raw,
     read_staged,
+    read_table,
     read_table_for_staging,
     stage_tables,
     table_path,
+    under_split,
 )
 from lendlens.workspace import local_path, new_run_dir
 
@@ -53,19 +63,28 @@ class LoanStudy:
 
     @property
     def tables(self) -> dict[str, DataFrame]:
-        """The normalized exports, read from the staged tables (written once)."""
+        """The normalized exports: staged dimension tables and the checkouts as exported."""
         if self._tables is None:
-            self._tables = read_staged(self.spark, self.staging_dir())
+            staged = self._staged_names()
+            tables = read_staged(self.spark, self.staging_dir(), staged)
+            if "checkouts" not in staged:
+                tables["checkouts"] = read_table(self.spark, self.tables_dir, "checkouts")
+            self._tables = {n: tables[n] for n in TABLE_NAMES}
         return self._tables
 
+    def _staged_names(self) -> tuple[str, ...]:
+        if under_split(self.raw("checkouts")):
+            return TABLE_NAMES
+        return DIMENSION_NAMES
+
     def staging_dir(self) -> str:
-        """Write the normalized exports once and return their folder."""
+        """Write the normalized exports that are staged once and return their folder."""
         key = self._key("staged")
         path = _WRITTEN.get(key)
         if path is None:
             path = new_run_dir(self.spark, "staged")
-            fresh = {n: read_table_for_staging(self.spark, self.tables_dir, n) for n in TABLE_NAMES}
-            self._stage_summary = stage_tables(fresh, path)
+            fresh = {n: read_table_for_staging(self.spark, self.tables_dir, n) for n in self._staged_names()}
+            stage_tables(fresh, path)
             _WRITTEN[key] = path
         return path
 

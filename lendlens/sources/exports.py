@@ -26,6 +26,7 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 TABLE_NAMES: tuple[str, ...] = ("checkouts", "libraries", "books", "customers")
+DIMENSION_NAMES: tuple[str, ...] = ("libraries", "books", "customers")
 
 
 class MissingColumnsError(ValueError):
@@ -42,18 +43,33 @@ def check_columns(name: str, df: DataFrame) -> None:
         raise MissingColumnsError(f"table {name} lacks required columns: {', '.join(missing)}")
 
 
+def under_split(df: DataFrame) -> bool:
+    """True when a scan arrives in fewer splits than the cluster has cores.
+
+    Every split holds at most ``spark.sql.files.maxPartitionBytes``, so an
+    under-split scan is small: at most that many bytes per core.
+    """
+    try:
+        parts = df.rdd.getNumPartitions()
+        cores = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return False
+    return parts < cores
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that arrives in fewer splits than the cluster has cores.
 
     A large export is read in many splits and passes through untouched; a
     file stored as one row group would otherwise be cleaned by a single task.
+    Catalyst moves filters below a repartition, so a spread table only keeps
+    its spread for later filters once it is written.
     """
     try:
-        parts = df.rdd.getNumPartitions()
         cores = df.sparkSession.sparkContext.defaultParallelism
     except Exception:
         return df
-    return df.repartition(cores) if parts < cores else df
+    return df.repartition(cores) if under_split(df) else df
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -108,5 +124,7 @@ def stage_tables(tables: Mapping[str, DataFrame], staging_dir: str) -> DataFrame
     return out
 
 
-def read_staged(spark: SparkSession, staging_dir: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(f"{staging_dir.rstrip('/')}/{name}") for name in TABLE_NAMES}
+def read_staged(
+    spark: SparkSession, staging_dir: str, names: tuple[str, ...] = TABLE_NAMES
+) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(f"{staging_dir.rstrip('/')}/{name}") for name in names}
