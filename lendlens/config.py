@@ -53,6 +53,9 @@ class StudyConfig:
     top_k: int = 20
     min_group_size: int = 10
     min_category_rate: float = 0.1
+    price_band_width: float = 10.0
+    min_repeat_loans: int = 5
+    repeat_late_share: float = 0.5
     split_seed: str = "123"
     test_fraction: float = 0.8
     home_postal_codes: tuple[int, ...] = HOME_POSTAL_CODES

@@ -158,6 +158,76 @@ def late_by_library_month(facts: DataFrame) -> DataFrame:
     return grouped_rate(facts, ["library_id", F.month("date_checkout").cast("int").alias("checkout_month")])
 
 
+def late_by_weekday(facts: DataFrame) -> DataFrame:
+    """Per ISO day of week of the checkout: 1 is Monday, 7 is Sunday."""
+    day = (F.weekday("date_checkout") + 1).cast("int").alias("checkout_weekday")
+    return grouped_rate(facts, [day])
+
+
+def late_by_price_band(facts: DataFrame, cfg: StudyConfig | None = None) -> DataFrame:
+    """Per book price band of ``price_band_width``; a band holds prices from its low bound up to its high bound.
+
+    Books without a parsed price form the band whose bounds are null.
+    """
+    cfg = cfg or StudyConfig()
+    width = float(cfg.price_band_width)
+    low = (F.floor(F.col("book_price") / width) * width).cast("double").alias("price_band_low")
+    rated = grouped_rate(facts, [low])
+    return rated.select(
+        "price_band_low",
+        (F.col("price_band_low") + width).alias("price_band_high"),
+        "number_of_checkouts",
+        "proportion_late",
+    )
+
+
+def late_by_borrower_age(facts: DataFrame) -> DataFrame:
+    """Per card-holder age at checkout: checkout year minus birth year (null when the year is unknown)."""
+    age = (F.year("date_checkout") - F.col("customer_birth_date")).cast("bigint").alias("age_at_checkout")
+    return grouped_rate(facts, [age])
+
+
+def overdue_days_distribution(facts: DataFrame, cfg: StudyConfig | None = None) -> DataFrame:
+    """Late loans per number of days past the loan limit, with the running share of late loans.
+
+    The running share is a window over the aggregated rows, one per distinct
+    number of days, which the span of checkout and return dates bounds; no
+    loan-level row passes through the window.
+    """
+    from pyspark.sql import Window
+
+    cfg = cfg or StudyConfig()
+    over = (F.col("date_diff") - cfg.late_after_days).cast("int").alias("days_overdue")
+    counts = facts.where(F.col("late_return")).groupBy(over).agg(F.count(F.lit(1)).alias("loans"))
+    running = Window.orderBy("days_overdue").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.partitionBy()
+    return counts.select(
+        "days_overdue",
+        "loans",
+        (F.sum("loans").over(running) / F.sum("loans").over(everything)).alias("cumulative_share"),
+    )
+
+
+def repeat_late_borrowers(facts: DataFrame, cfg: StudyConfig | None = None) -> DataFrame:
+    """Card holders with at least ``min_repeat_loans`` loans, late on at least ``repeat_late_share`` of them.
+
+    Each row lists the branches the holder borrowed from, sorted; the list
+    is bounded by the branch table, however many loans one holder has.
+    """
+    cfg = cfg or StudyConfig()
+    loans, late = F.col("loans"), F.col("late_loans")
+    per_holder = facts.groupBy("customer_id").agg(
+        F.min("customer_name").alias("customer_name"),
+        F.count(F.lit(1)).alias("loans"),
+        F.count_if(F.col("late_return")).alias("late_loans"),
+        F.array_sort(F.collect_set("library_id")).alias("library_ids"),
+    )
+    kept = per_holder.where((loans >= cfg.min_repeat_loans) & (late >= loans * F.lit(cfg.repeat_late_share)))
+    return kept.select(
+        "customer_id", "customer_name", "loans", "late_loans", (late / loans).alias("proportion_late"), "library_ids"
+    )
+
+
 def late_same_postal_code(facts_with_zip: DataFrame) -> DataFrame:
     """Late share where branch and card holder share a five-digit postal code, and where not.
 

@@ -68,4 +68,10 @@ JOBS = {
     "late_by_pages_stream": streams.late_by_pages_stream,
     "late_by_library_stream": streams.late_by_library_stream,
     "late_return_study": full_study.late_return_study,
+    "late_by_weekday": reports.late_by_weekday,
+    "late_by_price_band": reports.late_by_price_band,
+    "late_by_borrower_age": reports.late_by_borrower_age,
+    "overdue_days_distribution": reports.overdue_days_distribution,
+    "repeat_late_borrowers": reports.repeat_late_borrowers,
+    "home_area_segment_models": models.home_area_segment_models,
 }

@@ -190,6 +190,11 @@ def occupation_segment_models(spark: SparkSession, tables_dir: str) -> DataFrame
     return segment_models(_models(spark, tables_dir), "customer_occupation")
 
 
+def home_area_segment_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages model fitted and evaluated separately for holders inside and outside the home area."""
+    return segment_models(_models(spark, tables_dir), "portland_postal_code")
+
+
 def combined_predictor_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One logistic model on pages, education, occupation and home area together."""
     train = _models(spark, tables_dir).train()

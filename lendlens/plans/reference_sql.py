@@ -190,6 +190,20 @@ FROM loan_facts GROUP BY ALL"""
 LATE_BY_LIBRARY_MONTH_SQL = PREFIX + f"""SELECT library_id, CAST(month(date_checkout) AS INTEGER) AS checkout_month, {_RATE}
 FROM loan_facts GROUP BY ALL"""
 
+LATE_BY_WEEKDAY_SQL = PREFIX + f"""SELECT CAST(isodow(date_checkout) AS INTEGER) AS checkout_weekday, {_RATE}
+FROM loan_facts GROUP BY ALL"""
+LATE_BY_PRICE_BAND_SQL = PREFIX + f"""SELECT price_band_low, price_band_low + 10.0 AS price_band_high, {_RATE}
+FROM (SELECT *, CAST(floor(book_price / 10.0) * 10.0 AS DOUBLE) AS price_band_low FROM loan_facts) GROUP BY price_band_low"""
+LATE_BY_BORROWER_AGE_SQL = PREFIX + f"""SELECT CAST(year(date_checkout) - customer_birth_date AS BIGINT) AS age_at_checkout, {_RATE}
+FROM loan_facts GROUP BY ALL"""
+OVERDUE_DAYS_DISTRIBUTION_SQL = PREFIX + """, c AS (SELECT CAST(date_diff - 28 AS INTEGER) AS days_overdue, CAST(count(*) AS BIGINT) AS loans
+FROM loan_facts WHERE late_return GROUP BY ALL)
+SELECT days_overdue, loans, sum(loans) OVER (ORDER BY days_overdue) / sum(loans) OVER () AS cumulative_share FROM c"""
+REPEAT_LATE_BORROWERS_SQL = PREFIX + """SELECT customer_id, min(customer_name) AS customer_name, CAST(count(*) AS BIGINT) AS loans,
+CAST(count_if(late_return) AS BIGINT) AS late_loans, count_if(late_return) / count(*) AS proportion_late,
+list_sort(list_distinct(list(library_id))) AS library_ids
+FROM loan_facts GROUP BY customer_id HAVING count(*) >= 5 AND count_if(late_return) >= count(*) * 0.5"""
+
 LATE_RATE_CUBE_SQL = PREFIX + f"""SELECT customer_education, customer_occupation, portland_postal_code, book_pages_range,
 CAST(GROUPING(customer_education, customer_occupation, portland_postal_code, book_pages_range) AS INTEGER) AS level,
 {_RATE} FROM loan_facts
@@ -354,6 +368,11 @@ REFERENCE_SQL: dict[str, str] = {
     "late_by_library": LATE_BY_LIBRARY_SQL,
     "late_by_checkout_month": LATE_BY_CHECKOUT_MONTH_SQL,
     "late_by_library_month": LATE_BY_LIBRARY_MONTH_SQL,
+    "late_by_weekday": LATE_BY_WEEKDAY_SQL,
+    "late_by_price_band": LATE_BY_PRICE_BAND_SQL,
+    "late_by_borrower_age": LATE_BY_BORROWER_AGE_SQL,
+    "overdue_days_distribution": OVERDUE_DAYS_DISTRIBUTION_SQL,
+    "repeat_late_borrowers": REPEAT_LATE_BORROWERS_SQL,
     "late_rate_cube": LATE_RATE_CUBE_SQL,
     "customer_late_history": CUSTOMER_LATE_HISTORY_SQL,
     "book_late_history": BOOK_LATE_HISTORY_SQL,

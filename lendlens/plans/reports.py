@@ -89,6 +89,31 @@ def late_by_library_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.late_by_library_month(_facts(spark, tables_dir))
 
 
+def late_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do loans started on some days of the week run long more often?"""
+    return rates.late_by_weekday(_facts(spark, tables_dir))
+
+
+def late_by_price_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do costlier books come back late less often?  Late share per price band."""
+    return rates.late_by_price_band(_facts(spark, tables_dir))
+
+
+def late_by_borrower_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late share per card-holder age at checkout, a finer cut than the birth decade."""
+    return rates.late_by_borrower_age(_facts(spark, tables_dir))
+
+
+def overdue_days_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far past the limit late loans come back, for sizing a fine schedule."""
+    return rates.overdue_days_distribution(_facts(spark, tables_dir))
+
+
+def repeat_late_borrowers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card holders who are late on most of their many loans: the list behind reminder letters."""
+    return rates.repeat_late_borrowers(_facts(spark, tables_dir))
+
+
 def late_rate_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.late_rate_cube(_facts(spark, tables_dir))
 

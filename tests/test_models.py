@@ -41,3 +41,23 @@ def test_level_rates_are_training_shares(spark):
     rows = [(0.0, True, "a"), (0.0, False, "a"), (0.0, False, "b"), (0.0, True, None)]
     got = {r["seg"]: r["fitted_probability"] for r in level_rates(frame(spark, rows), "seg", "late_return").collect()}
     assert got == {"a": 0.5, "b": 0.0}
+
+
+def test_home_area_segment_models_cover_each_area(spark):
+    from pyspark.sql import functions as F
+
+    from lendlens.plans.models import ModelStudy, home_area_segment_models
+    from lendlens.plans.study import LoanStudy
+    from tests.conftest import data_dir
+
+    tables_dir = data_dir("sf0.01")
+    got = {r["model"]: r for r in home_area_segment_models(spark, tables_dir).collect()}
+    assert set(got) == {"Model true", "Model false"}
+    test = ModelStudy(LoanStudy(spark, tables_dir)).test().where(
+        F.col("portland_postal_code").isNotNull() & F.col("book_pages").isNotNull()
+    )
+    sizes = {f"Model {str(r[0]).lower()}": r[1] for r in test.groupBy("portland_postal_code").count().collect()}
+    for name, r in got.items():
+        assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == sizes[name]
+        for metric in ("accuracy", "sensitivity", "specificity"):
+            assert 0.0 <= r[metric] <= 1.0
