@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.workspace import ensure_checkpoint_dir
+
 
 def sigmoid(eta: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
@@ -52,6 +54,11 @@ def fit_logit_1d(
     """
     spark = counts.sparkSession
     group_cols = list(group_cols)
+    # The counts hold one row per group and predictor value, however many
+    # training rows there are; writing them once into the shared folder keeps
+    # every Newton step from aggregating the training rows again.
+    ensure_checkpoint_dir(spark)
+    counts = counts.checkpoint()
     summary = counts.groupBy(*group_cols).agg(
         F.sum("n").alias("rows_used"),
         F.sum("k").alias("late"),

@@ -181,6 +181,12 @@ def late_by_price_band(facts: DataFrame, cfg: StudyConfig | None = None) -> Data
     )
 
 
+def late_by_title_and_branch(facts: DataFrame) -> DataFrame:
+    """Per branch and title: tells a title that is slow everywhere from a slow branch."""
+    keys = ["library_id", "book_title"]
+    return grouped_rate(facts.where(F.col("book_title").isNotNull()), keys)
+
+
 def late_by_borrower_age(facts: DataFrame) -> DataFrame:
     """Per card-holder age at checkout: checkout year minus birth year (null when the year is unknown)."""
     age = (F.year("date_checkout") - F.col("customer_birth_date")).cast("bigint").alias("age_at_checkout")

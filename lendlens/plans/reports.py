@@ -99,6 +99,11 @@ def late_by_price_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.late_by_price_band(_facts(spark, tables_dir))
 
 
+def late_by_title_and_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late share per title within each branch, to tell a slow title from a slow branch."""
+    return rates.late_by_title_and_branch(_facts(spark, tables_dir))
+
+
 def late_by_borrower_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late share per card-holder age at checkout, a finer cut than the birth decade."""
     return rates.late_by_borrower_age(_facts(spark, tables_dir))
