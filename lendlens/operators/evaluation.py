@@ -172,17 +172,17 @@ def confusion(scored: DataFrame, thresholds: DataFrame, by: Sequence[str], score
     return counts
 
 
-def metrics(conf: DataFrame, convention: str = "reference") -> DataFrame:
+def metrics(conf: DataFrame, convention: str = "study") -> DataFrame:
     """Accuracy, sensitivity, specificity, precision, recall and F1 from the four counts.
 
-    ``reference`` keeps the original study's labels, which read the matrix
+    ``study`` keeps the original study's labels, which read the matrix
     transposed: its sensitivity and recall are tp/(tp+fp), its specificity
     tn/(tn+fn) and its precision tp/(tp+fn).  ``standard`` gives textbook
     values.  A zero denominator gives null.
     """
     tp, fp, fn, tn = (F.col(c).cast("double") for c in ("tp", "fp", "fn", "tn"))
     acc = _ratio(tp + tn, tp + fp + fn + tn)
-    if convention == "reference":
+    if convention == "study":
         sens = _ratio(tp, tp + fp)
         spec = _ratio(tn, tn + fn)
         prec = _ratio(tp, tp + fn)

@@ -73,7 +73,7 @@ def run_study(spark: SparkSession, tables_dir: str, out_dir: str, cfg: StudyConf
         "late_by_area_pages": lambda: rates.late_by_area_pages(facts),
         "late_by_education_occupation": lambda: rates.late_by_education_occupation(facts),
         "late_by_postal_pair": lambda: rates.late_by_postal_pair(facts),
-        "model_comparison": lambda: m.evaluation("reference")["metrics"].select(*model_jobs.METRIC_COLUMNS),
+        "model_comparison": lambda: m.evaluation("study")["metrics"].select(*model_jobs.METRIC_COLUMNS),
         "education_segment_models": lambda: model_jobs.segment_models(m, "customer_education"),
     }
     for name, build in builders.items():

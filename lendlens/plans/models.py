@@ -93,11 +93,11 @@ class ModelStudy:
         pairs = ", ".join(f"'{m}', {s}" for m, _, s in MODELS)
         return scores.selectExpr(f"stack({len(MODELS)}, {pairs}) AS (model, score)", LABEL)
 
-    def evaluation(self, convention: str = "reference") -> dict[str, DataFrame]:
+    def evaluation(self, convention: str = "study") -> dict[str, DataFrame]:
         return evaluate(self.long_scores(), ["model"], convention)
 
 
-def evaluate(long: DataFrame, by: list[str], convention: str = "reference") -> dict[str, DataFrame]:
+def evaluate(long: DataFrame, by: list[str], convention: str = "study") -> dict[str, DataFrame]:
     """ROC curve, AUC, best thresholds, confusion counts and metrics of scored rows."""
     counts = ev.score_counts(long, by)
     roc = ev.roc_curve(counts, by)
@@ -155,7 +155,7 @@ def confusion_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four models compared on the test rows with the study's metric labels."""
-    return _models(spark, tables_dir).evaluation("reference")["metrics"].select(*METRIC_COLUMNS)
+    return _models(spark, tables_dir).evaluation("study")["metrics"].select(*METRIC_COLUMNS)
 
 
 def model_comparison_standard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def model_comparison_standard(spark: SparkSession, tables_dir: str) -> DataFrame
     return _models(spark, tables_dir, test_fraction=0.2).evaluation("standard")["metrics"].select(*METRIC_COLUMNS)
 
 
-def segment_models(m: ModelStudy, segment: str, convention: str = "reference") -> DataFrame:
+def segment_models(m: ModelStudy, segment: str, convention: str = "study") -> DataFrame:
     """Per level of ``segment`` in the training rows: a pages model fitted and evaluated on that level."""
     train = m.train().where(F.col(segment).isNotNull())
     fits = fit_logit_1d(predictor_counts(train, "book_pages", LABEL, [segment]), [segment])

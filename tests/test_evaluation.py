@@ -11,7 +11,7 @@ def scored(spark, scores, labels):
     return spark.createDataFrame(rows, "model string, score double, late_return boolean")
 
 
-def summary(spark, scores, labels, convention="reference"):
+def summary(spark, scores, labels, convention="study"):
     out = evaluate(scored(spark, scores, labels), ["model"], convention)
     best = out["best"].collect()[0]
     m = out["metrics"].collect()[0]
@@ -29,8 +29,8 @@ def test_best_threshold_and_counts(spark):
     assert (m["tp"], m["fp"], m["fn"], m["tn"]) == (3, 1, 0, 4)
 
 
-def test_reference_metric_labels(spark):
-    _, m, _ = summary(spark, SCORES, LABELS, "reference")
+def test_study_metric_labels(spark):
+    _, m, _ = summary(spark, SCORES, LABELS, "study")
     assert math.isclose(m["accuracy"], 0.875)
     assert math.isclose(m["sensitivity"], 0.75) and math.isclose(m["recall"], 0.75)
     assert math.isclose(m["specificity"], 1.0) and math.isclose(m["precision"], 1.0)
