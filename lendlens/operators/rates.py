@@ -187,6 +187,12 @@ def late_by_title_and_branch(facts: DataFrame) -> DataFrame:
     return grouped_rate(facts.where(F.col("book_title").isNotNull()), keys)
 
 
+def late_by_publication_decade(facts: DataFrame) -> DataFrame:
+    """Per decade of the book's publication date; books without a parsed date form the null decade."""
+    decade = (F.floor(F.year("published_date") / 10) * 10).cast("bigint").alias("publication_decade")
+    return grouped_rate(facts, [decade])
+
+
 def late_by_borrower_age(facts: DataFrame) -> DataFrame:
     """Per card-holder age at checkout: checkout year minus birth year (null when the year is unknown)."""
     age = (F.year("date_checkout") - F.col("customer_birth_date")).cast("bigint").alias("age_at_checkout")

@@ -71,6 +71,7 @@ JOBS = {
     "late_by_weekday": reports.late_by_weekday,
     "late_by_price_band": reports.late_by_price_band,
     "late_by_borrower_age": reports.late_by_borrower_age,
+    "late_by_publication_decade": reports.late_by_publication_decade,
     "late_by_title_and_branch": reports.late_by_title_and_branch,
     "overdue_days_distribution": reports.overdue_days_distribution,
     "repeat_late_borrowers": reports.repeat_late_borrowers,

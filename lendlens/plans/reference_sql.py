@@ -196,6 +196,8 @@ LATE_BY_PRICE_BAND_SQL = PREFIX + f"""SELECT price_band_low, price_band_low + 10
 FROM (SELECT *, CAST(floor(book_price / 10.0) * 10.0 AS DOUBLE) AS price_band_low FROM loan_facts) GROUP BY price_band_low"""
 LATE_BY_BORROWER_AGE_SQL = PREFIX + f"""SELECT CAST(year(date_checkout) - customer_birth_date AS BIGINT) AS age_at_checkout, {_RATE}
 FROM loan_facts GROUP BY ALL"""
+LATE_BY_PUBLICATION_DECADE_SQL = PREFIX + f"""SELECT CAST(year(published_date) // 10 * 10 AS BIGINT) AS publication_decade,
+{_RATE} FROM loan_facts GROUP BY ALL"""
 LATE_BY_TITLE_AND_BRANCH_SQL = PREFIX + f"""SELECT library_id, book_title, {_RATE} FROM loan_facts
 WHERE book_title IS NOT NULL GROUP BY ALL"""
 OVERDUE_DAYS_DISTRIBUTION_SQL = PREFIX + """, c AS (SELECT CAST(date_diff - 28 AS INTEGER) AS days_overdue, CAST(count(*) AS BIGINT) AS loans
@@ -373,6 +375,7 @@ REFERENCE_SQL: dict[str, str] = {
     "late_by_weekday": LATE_BY_WEEKDAY_SQL,
     "late_by_price_band": LATE_BY_PRICE_BAND_SQL,
     "late_by_borrower_age": LATE_BY_BORROWER_AGE_SQL,
+    "late_by_publication_decade": LATE_BY_PUBLICATION_DECADE_SQL,
     "late_by_title_and_branch": LATE_BY_TITLE_AND_BRANCH_SQL,
     "overdue_days_distribution": OVERDUE_DAYS_DISTRIBUTION_SQL,
     "repeat_late_borrowers": REPEAT_LATE_BORROWERS_SQL,

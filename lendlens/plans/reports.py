@@ -104,6 +104,11 @@ def late_by_title_and_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.late_by_title_and_branch(_facts(spark, tables_dir))
 
 
+def late_by_publication_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do older books come back late more often?  Late share per publication decade."""
+    return rates.late_by_publication_decade(_facts(spark, tables_dir))
+
+
 def late_by_borrower_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late share per card-holder age at checkout, a finer cut than the birth decade."""
     return rates.late_by_borrower_age(_facts(spark, tables_dir))
