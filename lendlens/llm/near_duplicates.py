@@ -11,8 +11,9 @@ Work stays near the number of documents however large a group of copies is:
 * shingles that no other candidate has bound the similarity a document can
   reach, which drops most texts that merely share a passage;
 * in each bucket every text is first compared with one centre, the text with
-  the fewest such shingles.  Only pairs that are still apart and within the
-  bound are compared one by one.
+  the fewest such shingles.  What two texts share with the centre, and how many
+  further shingles each shares with anyone, bounds what they can share with
+  each other.  Only pairs still apart and within that bound are compared.
 """
 
 from __future__ import annotations
@@ -103,8 +104,8 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 MEMBERS_PER_CENTRE = 256
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough.
+def compared(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) with the size of what their full shingle sets share, and whether that makes a link.
 
     Each centre ``a`` travels once for every few hundred of its partners, so a
     popular centre is spread over tasks, and a task holds one centre at a time.
@@ -130,14 +131,13 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: i
                     continue
                 for other in centre:
                     shared = len(np.intersect1d(own, other, assume_unique=True))
-                    if 100 * shared >= percent * (len(own) + len(other) - shared):
-                        found.append((a[k], doc[k]))
-                        break
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([x[k] for x in found], pa.int64()) for k in range(2)], ["a", "b"]
+                    found.append((a[k], doc[k], shared, 100 * shared >= percent * (len(own) + len(other) - shared)))
+            kinds = zip(("a", "b", "shared", "linked"), (pa.int64(), pa.int64(), pa.int64(), pa.bool_()))
+            yield pa.RecordBatch.from_pydict(
+                {name: pa.array([x[k] for x in found], kind) for k, (name, kind) in enumerate(kinds)}
             )
 
-    return rows.mapInArrow(task, "a long, b long")
+    return rows.mapInArrow(task, "a long, b long, shared long, linked boolean")
 
 
 def unique_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -185,24 +185,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     centres = members.groupBy("band").agg(F.min(F.struct("own", "doc_id", "n_shingles")).alias("centre"))
     members = written(members.join(centres, "band"), "band-members")
 
-    def within_reach(a: str, b: str) -> F.Column:
-        """Whether two texts could be similar enough, given the shingles each has alone."""
-        size, other = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-        most = F.least(size - F.col(f"{a}.own"), other - F.col(f"{b}.own"))
-        return 100 * most >= percent * (size + other - most)
-
-    rest = members.where("doc_id != centre.doc_id").alias("x")
-    pairs = rest.where(within_reach("x", "centre")).select(F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b"))
-    links = written(confirmed(written(pairs.distinct(), "pairs"), texts, shingle_words, percent), "links")
-
-    joined = components(links)
-    rest = rest.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    rest = rest.withColumn("component", F.coalesce("component", "doc_id")).drop("centre")
-    pairs = rest.alias("x").join(
-        rest.alias("y"), (F.col("x.band") == F.col("y.band")) & F.expr("x.component < y.component") & within_reach("x", "y")
-    )
-    pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    more = written(confirmed(written(pairs, "pairs"), texts, shingle_words, percent), "links")
+    rest = members.where("doc_id != centre.doc_id").withColumn("centre", F.col("centre.doc_id"))
+    pairs = written(rest.select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
+    tested = written(compared(pairs, texts, shingle_words, percent), "compared-pairs")
+    joined = components(tested.where("linked"))
+
+    shared = tested.groupBy(F.col("a").alias("centre"), F.col("b").alias("doc_id")).agg(F.max("shared").alias("central"))
+    rest = rest.join(shared, ["centre", "doc_id"]).join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    rest = rest.withColumn("component", F.coalesce("component", "doc_id"))
+    rest = rest.withColumn("further", F.greatest(F.expr("n_shingles - own - central"), F.lit(0)))
+    most = F.least("x.central", "y.central") + F.least("x.further", "y.further")
+    near = 100 * most >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles") - most)
+    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
+    pairs = rest.alias("x").join(rest.alias("y"), apart & near)
+    pairs = written(pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "pairs")
+    more = compared(pairs, texts, shingle_words, percent).where("linked").select("a", "b")
 
     joined = components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     groups = sets.join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
