@@ -12,7 +12,6 @@ import unicodedata
 from collections.abc import Iterator
 from functools import cache, lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +91,7 @@ class ByteBpe:
         special = {x["content"]: x["id"] for x in parts["added_tokens"]}
         self.special = special
         self.strings |= {number: text.encode() for text, number in special.items()}
+        self.by_id = [self.strings.get(k, b"") for k in range(max(self.strings) + 1)]
         longest_first = sorted(special, key=len, reverse=True)
         self.special_pattern = re.compile("|".join(map(re.escape, longest_first))) if special else None
 
@@ -127,17 +127,17 @@ class ByteBpe:
         yield text[start:], None
 
     def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(map(self.by_id.__getitem__, ids)).decode("utf-8", "replace")
 
 
 class _Encoded(dict):
-    """Token ids by piece, worked out when first asked for."""
+    """Token ids by piece as the bytes of 32-bit integers, worked out when first asked for."""
 
     def __init__(self, bpe: ByteBpe):
         self.merge = bpe.merge
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = tuple(self.merge(piece.encode()))
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(self.merge(piece.encode()), np.int32).tobytes()
         if len(self) < REMEMBERED:
             self[piece] = ids
         return ids
@@ -167,12 +167,12 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             runs = []
             for text in batch.column(1):
-                ids: list[int] = []
+                ids = []
                 for part, special in bpe.parts(text.as_py() or ""):
-                    ids.extend(chain.from_iterable(map(encoded.__getitem__, pieces(part))))
+                    ids += map(encoded.__getitem__, pieces(part))
                     if special is not None:
-                        ids.append(special)
-                runs.append(np.array(ids, np.int32))
+                        ids.append(np.int32(special).tobytes())
+                runs.append(np.frombuffer(b"".join(ids), np.int32))
             ends = np.cumsum([0, *map(len, runs)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *runs])))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "token_ids"])
