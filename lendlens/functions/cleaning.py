@@ -17,7 +17,7 @@ from lendlens.config import PAGE_BUCKETS, TITLE_SMALL_WORDS
 ColumnOrName = Column | str
 
 # A plain decimal literal: optional sign, digits, optional fraction, optional exponent.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A leading year-month-day with hyphens; anything after it is ignored.
 LEADING_YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 

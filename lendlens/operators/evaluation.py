@@ -133,16 +133,30 @@ def best_thresholds(roc: DataFrame, by: Sequence[str]) -> DataFrame:
     """The threshold closest to the top-left corner per model, ties to the smallest.
 
     With sensitivity a/P and specificity b/N the distance compares exactly as
-    ((P - a) N)^2 + ((N - b) P)^2 in 38-digit decimals.
+    ((P - a) N)^2 + ((N - b) P)^2.  Both terms are squared in two parts of
+    twelve digits, so classes of up to 10^12 rows don't overflow.  A model
+    whose rows are all of one class has no threshold: its values are null.
     """
-    d = "decimal(38,0)"
-    a = (F.col("P") - F.col("_hit_pos")).cast(d) * F.col("N").cast(d)
-    b = (F.col("N") - F.col("_hit_neg")).cast(d) * F.col("P").cast(d)
-    dist = a * a + b * b
+    d, part = "decimal(38,0)", 10**12
+    x = ((F.col("P") - F.col("_hit_pos")).cast(d) * F.col("N").cast(d)).cast(d)
+    y = ((F.col("N") - F.col("_hit_neg")).cast(d) * F.col("P").cast(d)).cast(d)
+    ranked = roc.select("*", x.alias("_x"), y.alias("_y")).selectExpr(
+        "*",
+        *(f"cast(_{v} div {part} as {d}) as _{v}1" for v in "xy"),
+        *(f"cast(_{v} % {part} as {d}) as _{v}0" for v in "xy"),
+    )
+    ranked = ranked.selectExpr(
+        "*",
+        f"cast(_x0 * _x0 + _y0 * _y0 as {d}) as _low",
+        f"cast(2 * (_x1 * _x0 + _y1 * _y0) as {d}) as _mid",
+        f"cast(_x1 * _x1 + _y1 * _y1 as {d}) as _high",
+    ).selectExpr("*", f"cast(_mid + _low div {part} as {d}) as _carried")
+    distance = F.struct(
+        F.expr(f"cast(_high + _carried div {part} as {d})"), F.expr(f"_carried % {part}"), F.expr(f"_low % {part}"), "threshold"
+    )
     defined = (F.col("P") > 0) & (F.col("N") > 0)
-    ranked = roc.where(defined).withColumn("_dist", dist)
     best = ranked.groupBy(*by).agg(
-        F.min_by(F.struct("threshold", "direction", "sensitivity", "specificity"), F.struct("_dist", "threshold")).alias("b")
+        F.min_by(F.struct("threshold", "direction", "sensitivity", "specificity"), F.when(defined, distance)).alias("b")
     )
     return best.select(
         *by,
@@ -156,12 +170,13 @@ def best_thresholds(roc: DataFrame, by: Sequence[str]) -> DataFrame:
 def confusion(scored: DataFrame, thresholds: DataFrame, by: Sequence[str], score: str = "score", label: str = "late_return") -> DataFrame:
     """Counts per model at its best threshold; a row is predicted late when its score is above it.
 
-    ``thresholds`` has one row per model, so it is broadcast.  Models without
-    a threshold still get a row, with zero counts.
+    ``thresholds`` has one row per model, so it is broadcast.  A model without
+    a threshold predicts no row late, so the four counts always add up to its
+    scored rows.
     """
     s = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
     j = s.join(F.broadcast(thresholds.select(*by, "best_threshold")), list(by), "left")
-    pred = F.col(score) > F.col("best_threshold")
+    pred = F.coalesce(F.col(score) > F.col("best_threshold"), F.lit(False))
     y = F.col(label)
     counts = j.groupBy(*by).agg(
         F.count_if(pred & y).alias("tp"),

@@ -228,10 +228,15 @@ def repeat_late_borrowers(facts: DataFrame, cfg: StudyConfig | None = None) -> D
     """
     cfg = cfg or StudyConfig()
     loans, late = F.col("loans"), F.col("late_loans")
-    per_holder = facts.groupBy("customer_id").agg(
+    per_branch = facts.groupBy("customer_id", "library_id").agg(
         F.min("customer_name").alias("customer_name"),
         F.count(F.lit(1)).alias("loans"),
         F.count_if(F.col("late_return")).alias("late_loans"),
+    )
+    per_holder = per_branch.groupBy("customer_id").agg(
+        F.min("customer_name").alias("customer_name"),
+        F.sum("loans").alias("loans"),
+        F.sum("late_loans").alias("late_loans"),
         F.array_sort(F.collect_set("library_id")).alias("library_ids"),
     )
     kept = per_holder.where((loans >= cfg.min_repeat_loans) & (late >= loans * F.lit(cfg.repeat_late_share)))
@@ -260,9 +265,17 @@ def late_rate_cube(facts: DataFrame) -> DataFrame:
     ``level`` is Spark's grouping id: bit 8 education, 4 occupation, 2 home
     area, 1 bucket, set when that column is rolled up.
     """
+    # Each loan is summed up once; only the sums of its group are repeated for every subset.
+    groups = facts.groupBy(*CUBE_DIMENSIONS).agg(
+        F.count(F.lit(1)).alias("_n"), F.count("late_return").alias("_known"), F.count_if("late_return").alias("_late")
+    )
     return (
-        facts.cube(*CUBE_DIMENSIONS)
-        .agg(F.grouping_id().cast("int").alias("level"), loans_counted(), share_late())
+        groups.cube(*CUBE_DIMENSIONS)
+        .agg(
+            F.grouping_id().cast("int").alias("level"),
+            F.sum("_n").alias("number_of_checkouts"),
+            F.try_divide(F.sum("_late"), F.sum("_known")).alias("proportion_late"),
+        )
         .select(*CUBE_DIMENSIONS, "level", "number_of_checkouts", "proportion_late")
     )
 

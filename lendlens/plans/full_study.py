@@ -10,7 +10,6 @@ instead of recomputing them.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from lendlens.config import StudyConfig
 from lendlens.operators import facts as facts_ops
 from lendlens.operators import profiling, rates
 from lendlens.plans import models as model_jobs
-from lendlens.plans.study import LoanStudy
+from lendlens.plans.study import LoanStudy, inputs_signature, settings
 from lendlens.workspace import completed_attempt, new_token, stable_dir
 
 STUDY_OUTPUTS: tuple[str, ...] = (
@@ -86,9 +85,17 @@ def run_study(spark: SparkSession, tables_dir: str, out_dir: str, cfg: StudyConf
 def late_return_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole study from the four exports; a rerun on the same inputs resumes it.
 
-    The study folder is named by the inputs folder and the run date, so a
-    restarted run the same day finds and keeps what was already written.
+    The study folder is named by the files of the exports and the settings, so
+    changed exports start a new study.  The folder also keeps the date that
+    dates are checked against: a study resumed on a later day goes on with the
+    date it began with.
     """
-    cfg = StudyConfig()
-    out_dir = stable_dir(spark, "late_return_study", os.path.abspath(tables_dir), cfg.as_of.isoformat())
-    return run_study(spark, tables_dir, out_dir, cfg)
+    return resumable_study(spark, tables_dir, StudyConfig())
+
+
+def resumable_study(spark: SparkSession, tables_dir: str, cfg: StudyConfig) -> DataFrame:
+    """``late_return_study`` with given settings; ``as_of`` counts only where the study begins."""
+    same = [setting for setting in settings(cfg) if setting[0] != "as_of"]
+    out_dir = stable_dir(spark, "late_return_study", repr(inputs_signature(spark, tables_dir)), repr(same))
+    begun = _ensure(spark, out_dir, "as_of", lambda: spark.createDataFrame([(cfg.as_of,)], "as_of date"))
+    return run_study(spark, tables_dir, out_dir, cfg.with_(as_of=spark.read.parquet(begun).first()[0]))

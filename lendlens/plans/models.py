@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lendlens.config import StudyConfig
 from lendlens.operators import evaluation as ev
+from lendlens.operators.joins import broadcast_if_small
 from lendlens.operators.logit import fit_logit_1d, fit_logit_glm, level_rates, predictor_counts, sigmoid
 from lendlens.operators.sampling import stratified_split
 from lendlens.plans.study import LoanStudy
@@ -84,7 +85,7 @@ class ModelStudy:
         out = out.withColumn("score_pages", self.pages_score())
         for _, col, score in MODELS[1:]:
             rates = level_rates(train, col, LABEL).select(col, F.col("fitted_probability").alias(score))
-            out = out.join(rates, col, "left")
+            out = out.join(broadcast_if_small(rates), col, "left")
         return out.select(*SCORE_KEY, *[s for _, _, s in MODELS])
 
     def long_scores(self) -> DataFrame:
@@ -104,6 +105,7 @@ def evaluate(long: DataFrame, by: list[str], convention: str = "study") -> dict[
     best = ev.best_thresholds(roc, by)
     conf = ev.confusion(long, best, by)
     models = long.select(*by).distinct()
+    best = models.join(best, by, "left")
     conf = models.join(conf, by, "left").select(
         *by, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("tp", "fp", "fn", "tn")]
     )
@@ -168,13 +170,13 @@ def segment_models(m: ModelStudy, segment: str, convention: str = "study") -> Da
     train = m.train().where(F.col(segment).isNotNull())
     fits = fit_logit_1d(predictor_counts(train, "book_pages", LABEL, [segment]), [segment])
     model_name = F.concat(F.lit("Model "), F.col(segment)).alias("model")
-    test = m.test().join(fits.select(segment, "intercept", "slope"), segment, "inner")
+    test = m.test().join(broadcast_if_small(fits.select(segment, "intercept", "slope")), segment, "inner")
     scored = test.select(
         model_name,
         sigmoid(F.col("intercept") + F.col("slope") * F.col("book_pages")).alias("score"),
         LABEL,
     )
-    names = fits.select(model_name)
+    names = train.select(model_name).distinct()
     result = evaluate(scored, ["model"], convention)["metrics"]
     return names.join(result, "model", "left").select(
         "model", "accuracy", "sensitivity", "specificity", "precision", "recall", "f1", "best_threshold",

@@ -20,7 +20,6 @@ from lendlens.sources.exports import (
     TABLE_NAMES,
     read_raw,
     read_table,
-    read_table_for_staging,
     stage_tables,
 )
 from lendlens.workspace import new_run_dir
@@ -29,7 +28,7 @@ from lendlens.workspace import new_run_dir
 def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check, normalize and write one staged table per export; rows and null ids per table."""
     staging = new_run_dir(spark, "staged")
-    fresh = {n: read_table_for_staging(spark, tables_dir, n) for n in TABLE_NAMES}
+    fresh = {n: read_table(spark, tables_dir, n) for n in TABLE_NAMES}
     summary = stage_tables(fresh, staging)
     rows = summary.collect()
     return spark.createDataFrame(rows, "table_name string, rows bigint, null_ids bigint")

@@ -6,17 +6,15 @@ table instead of recomputing the joins.  The branch, book and card-holder
 exports are staged (written once, normalized) because many jobs clean and
 join them.  The checkouts, which carry nearly all the data, are read straight
 from their export and normalized in the scan's projection, so a large,
-well-split fact table is never copied before the loan facts are written.
-Only a checkouts export that arrives in fewer splits than the cluster has
-cores (and is therefore small) is staged too, spread over all cores, because
-the date checks would otherwise run in its few scan tasks.  Within one Spark application, studies
-over the same unchanged files and configuration share those written tables.
+fact table is never copied before the loan facts are written.  Within one
+Spark application, studies over the same unchanged files and configuration
+share those written tables; a file that was added, removed, resized or
+rewritten makes the inputs new.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,28 +26,22 @@ from lendlens.sources.exports import (
     read_raw,
     read_staged,
     read_table,
-    read_table_for_staging,
     stage_tables,
     table_path,
-    under_split,
 )
-from lendlens.workspace import local_path, new_run_dir
+from lendlens.workspace import files_under, new_run_dir
 
 # Written tables shared between studies of the same inputs in one application.
 _WRITTEN: dict[tuple, str] = {}
 
 
-def _inputs_signature(tables_dir: str) -> tuple:
-    """Sizes and modification times of the exports, so a changed file is seen as new input."""
-    sig = []
-    for name in TABLE_NAMES:
-        lp = local_path(table_path(tables_dir, name))
-        if lp is not None and os.path.exists(lp):
-            st = os.stat(lp)
-            sig.append((name, st.st_size, st.st_mtime_ns))
-        else:
-            sig.append((name, None, None))
-    return tuple(sig)
+def inputs_signature(spark: SparkSession, tables_dir: str) -> tuple:
+    """Path, size and time of every file of the exports, so a changed file is seen as new input."""
+    return tuple(file for name in TABLE_NAMES for file in files_under(spark, table_path(tables_dir, name)))
+
+
+def settings(cfg: StudyConfig) -> tuple:
+    return tuple(sorted((k, repr(v)) for k, v in dataclasses.asdict(cfg).items()))
 
 
 class LoanStudy:
@@ -65,25 +57,18 @@ class LoanStudy:
     def tables(self) -> dict[str, DataFrame]:
         """The normalized exports: staged dimension tables and the checkouts as exported."""
         if self._tables is None:
-            staged = self._staged_names()
-            tables = read_staged(self.spark, self.staging_dir(), staged)
-            if "checkouts" not in staged:
-                tables["checkouts"] = read_table(self.spark, self.tables_dir, "checkouts")
+            tables = read_staged(self.spark, self.staging_dir(), DIMENSION_NAMES)
+            tables["checkouts"] = read_table(self.spark, self.tables_dir, "checkouts")
             self._tables = {n: tables[n] for n in TABLE_NAMES}
         return self._tables
 
-    def _staged_names(self) -> tuple[str, ...]:
-        if under_split(self.raw("checkouts")):
-            return TABLE_NAMES
-        return DIMENSION_NAMES
-
     def staging_dir(self) -> str:
         """Write the normalized exports that are staged once and return their folder."""
         key = self._key("staged")
         path = _WRITTEN.get(key)
         if path is None:
             path = new_run_dir(self.spark, "staged")
-            fresh = {n: read_table_for_staging(self.spark, self.tables_dir, n) for n in self._staged_names()}
+            fresh = {n: read_table(self.spark, self.tables_dir, n) for n in DIMENSION_NAMES}
             stage_tables(fresh, path)
             _WRITTEN[key] = path
         return path
@@ -93,8 +78,7 @@ class LoanStudy:
 
     def _key(self, what: str, *extra) -> tuple:
         app = self.spark.sparkContext.applicationId
-        cfg = tuple(sorted((k, repr(v)) for k, v in dataclasses.asdict(self.cfg).items()))
-        return (app, what, os.path.abspath(self.tables_dir), cfg, _inputs_signature(self.tables_dir), extra)
+        return (app, what, settings(self.cfg), inputs_signature(self.spark, self.tables_dir), extra)
 
     def written(self, what: str, build, *extra) -> DataFrame:
         """Write ``build()`` once under a fresh folder and read it back."""

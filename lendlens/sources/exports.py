@@ -43,35 +43,6 @@ def check_columns(name: str, df: DataFrame) -> None:
         raise MissingColumnsError(f"table {name} lacks required columns: {', '.join(missing)}")
 
 
-def under_split(df: DataFrame) -> bool:
-    """True when a scan arrives in fewer splits than the cluster has cores.
-
-    Every split holds at most ``spark.sql.files.maxPartitionBytes``, so an
-    under-split scan is small: at most that many bytes per core.
-    """
-    try:
-        parts = df.rdd.getNumPartitions()
-        cores = df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return False
-    return parts < cores
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A large export is read in many splits and passes through untouched; a
-    file stored as one row group would otherwise be cleaned by a single task.
-    Catalyst moves filters below a repartition, so a spread table only keeps
-    its spread for later filters once it is written.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return df
-    return df.repartition(cores) if under_split(df) else df
-
-
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One export exactly as stored, all columns."""
     return spark.read.parquet(table_path(tables_dir, name))
@@ -88,11 +59,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return normalize(name, read_raw(spark, tables_dir, name))
 
 
-def read_table_for_staging(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One export normalized for writing as a staged table, spread over the cluster's cores."""
-    return normalize(name, spread(read_raw(spark, tables_dir, name)))
-
-
 def read_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """All four exports, normalized, keyed by table name."""
     return {name: read_table(spark, tables_dir, name) for name in TABLE_NAMES}

@@ -85,6 +85,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return lp is not None and os.path.exists(lp)
 
 
+def files_under(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of each file at or below ``path``, in any store Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files = [], store.listFiles(place, True) if store.exists(place) else None
+    while files is not None and files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return sorted(found)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     try:
         jvm = spark.sparkContext._jvm

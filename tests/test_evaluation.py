@@ -79,3 +79,21 @@ def test_roc_has_all_cuts(spark):
     assert len(roc) == len(SCORES) + 1
     ends = {r["threshold"]: (r["sensitivity"], r["specificity"]) for r in roc}
     assert ends[-math.inf] == (1.0, 0.0) and ends[math.inf] == (0.0, 1.0)
+
+
+def test_one_class_has_a_row_without_threshold(spark):
+    best, m, _ = summary(spark, SCORES, [0] * 8)
+    assert best["best_threshold"] is None
+    assert (m["tp"], m["fp"], m["fn"], m["tn"]) == (0, 0, 0, 8)
+
+
+def test_best_threshold_of_very_large_classes(spark):
+    n = 10**11
+    rows = [("m", 0.1, "<", 1.0, 0.5, n, n // 2), ("m", 0.2, "<", 0.9, 0.9, n - n // 10, n - n // 10)]
+    rows += [("m", 0.3, "<", 0.9, 0.9, n - n // 10 + 1, n - n // 10), ("m", 0.4, "<", 0.5, 1.0, n // 2, n)]
+    roc = spark.createDataFrame(
+        [(*row, n, n) for row in rows],
+        "model string, threshold double, direction string, sensitivity double, specificity double,"
+        " _hit_pos long, _hit_neg long, P long, N long",
+    )
+    assert ev.best_thresholds(roc, ["model"]).first()["best_threshold"] == 0.3

@@ -1,14 +1,16 @@
 """Merging, streaming and resuming give the same loan facts as one batch run."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 from pyspark.sql import functions as F
 
+from lendlens.config import StudyConfig
 from lendlens.operators.facts import LOAN_FACT_COLUMNS, loan_facts
 from lendlens.operators.merge import _versions, create_table, merge_table
-from lendlens.plans.full_study import STUDY_OUTPUTS, run_study
+from lendlens.plans.full_study import STUDY_OUTPUTS, resumable_study, run_study
 from lendlens.plans.study import LoanStudy
 from lendlens.sources.exports import table_path
 from lendlens.streaming import loans as streaming
@@ -97,3 +99,39 @@ def test_study_resumes_with_completed_outputs(spark):
     second = {r[0]: r[1] for r in run_study(spark, data_dir("sf0.001"), out_dir).collect()}
     assert first == second
     assert sorted(os.listdir(os.path.join(out_dir.replace("file:", ""), "loan_facts"))) == listing
+
+
+def copy_tables(spark, folder, share):
+    """The exports with only a share of the checkouts."""
+    for name in ("checkouts", "libraries", "books", "customers"):
+        table = spark.read.parquet(table_path(data_dir("sf0.001"), name))
+        table = table.where(F.pmod(F.xxhash64(*table.columns), F.lit(10)) < share) if name == "checkouts" else table
+        table.write.mode("append").parquet(table_path(folder, name))
+
+
+def test_study_sees_changed_exports_and_keeps_its_date(spark):
+    folder, cfg = new_run_dir(spark, "test_exports"), StudyConfig(as_of=dt.date(2020, 1, 1))
+    copy_tables(spark, folder, 2)
+    first = {r[0]: r[1] for r in resumable_study(spark, folder, cfg).collect()}
+    later = {r[0]: r[1] for r in resumable_study(spark, folder, cfg.with_(as_of=dt.date(2018, 1, 2))).collect()}
+    assert later == first
+    more = spark.read.parquet(table_path(data_dir("sf0.001"), "checkouts"))
+    more.write.mode("append").parquet(table_path(folder, "checkouts"))
+    changed = {r[0]: r[1] for r in resumable_study(spark, folder, cfg).collect()}
+    assert changed["loan_facts"] > first["loan_facts"]
+    assert LoanStudy(spark, folder, cfg).facts().count() == changed["loan_facts"]
+
+
+def test_merge_sees_moved_values_and_a_later_date(spark):
+    tables = LoanStudy(spark, data_dir("sf0.001")).tables
+    early, late = StudyConfig(as_of=dt.date(2018, 3, 1)), StudyConfig(as_of=dt.date(2018, 6, 1))
+    folder = new_run_dir(spark, "test_merge")
+    create_table(folder, tables, early)
+    moved = tables["customers"].select(
+        *(c for c in tables["customers"].columns if c not in ("city", "state")),
+        F.when(F.col("state").isNull(), None).otherwise(F.col("city")).alias("city"),
+        F.coalesce("state", "city").alias("state"),
+    )
+    now = {**tables, "customers": moved}
+    got, want = merge_table(folder, now, late), loan_facts(now, late).select(*LOAN_FACT_COLUMNS)
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
