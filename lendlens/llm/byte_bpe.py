@@ -97,13 +97,10 @@ class ByteBpe:
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece: apply the lowest-ranked merge, leftmost first, until none is left."""
-        ids, merges = [self.byte_ids[b] for b in piece], self.merges
+        ids, merges = list(map(self.byte_ids.__getitem__, piece)), self.merges
         n = len(ids)
         before, after = list(range(-1, n)), list(range(1, n + 2))
-        queue = []
-        for k in range(n - 1):
-            if (pair := (ids[k], ids[k + 1])) in merges:
-                queue.append((merges[pair][0], k, pair))
+        queue = [(merges[pair][0], k, pair) for k, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
         heapify(queue)
         while queue:
             _, k, pair = heappop(queue)
