@@ -31,9 +31,9 @@ def _odd_letters() -> tuple[re.Pattern, re.Pattern]:
     The first pattern finds where such characters can begin at all, fast.
     """
     split, odd = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str, []
+    unassigned = "".join(c for c in map(chr, range(0x110000)) if unicodedata.category(c) == "Cn")
     for kind, before in ((r"\p{L}", "a"), (r"\p{N}", "1")):
-        unassigned = (chr(k) for k in range(0x110000) if unicodedata.category(chr(k)) == "Cn")
-        odd += [c for c in unassigned if regex.match(kind, c) and len(split(before + c)) > 1]
+        odd += [c for c in regex.findall(kind, unassigned) if len(split(before + c)) > 1]
     runs: list[list[str]] = []
     for c in sorted(odd):
         if runs and ord(c) == ord(runs[-1][1]) + 1:
