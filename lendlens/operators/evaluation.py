@@ -1,8 +1,7 @@
 """ROC curves, thresholds, confusion counts and metrics for scored loans.
 
-Input is a long table of (model, score, label) rows.  Everything starts from
-one aggregate to (model, score) with late and on-time counts, so the windows
-below run over distinct scores per model, never over loans.  A one-factor
+Everything starts from late and on-time counts per model and score, so the
+windows below run over distinct scores per model, never over loans.  A one-factor
 model has a handful of distinct scores and a pages model one per distinct
 page count.
 """
@@ -19,13 +18,9 @@ from lendlens.operators.quantiles import exact_quantiles
 INF = float("inf")
 
 
-def score_counts(scored: DataFrame, by: Sequence[str], score: str = "score", label: str = "late_return") -> DataFrame:
-    """Late (``pos``) and on-time (``neg``) rows per model and distinct non-null score."""
-    return (
-        scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-        .groupBy(*by, F.col(score).alias("score"))
-        .agg(F.count_if(F.col(label)).alias("pos"), F.count_if(~F.col(label)).alias("neg"))
-    )
+def outcomes(loans: DataFrame, keys: Sequence[str], label: str = "late_return") -> DataFrame:
+    """Late (``pos``) and on-time (``neg``) loans per combination of ``keys``."""
+    return loans.groupBy(*keys).agg(F.count_if(F.col(label)).alias("pos"), F.count_if(~F.col(label)).alias("neg"))
 
 
 def directions(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -167,24 +162,21 @@ def best_thresholds(roc: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def confusion(scored: DataFrame, thresholds: DataFrame, by: Sequence[str], score: str = "score", label: str = "late_return") -> DataFrame:
+def confusion(counts: DataFrame, thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
     """Counts per model at its best threshold; a row is predicted late when its score is above it.
 
-    ``thresholds`` has one row per model, so it is broadcast.  A model without
+    ``counts`` has late and on-time rows per score.  ``thresholds`` has one row per model, so it is broadcast.  A model without
     a threshold predicts no row late, so the four counts always add up to its
     scored rows.
     """
-    s = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-    j = s.join(F.broadcast(thresholds.select(*by, "best_threshold")), list(by), "left")
-    pred = F.coalesce(F.col(score) > F.col("best_threshold"), F.lit(False))
-    y = F.col(label)
-    counts = j.groupBy(*by).agg(
-        F.count_if(pred & y).alias("tp"),
-        F.count_if(pred & ~y).alias("fp"),
-        F.count_if(~pred & y).alias("fn"),
-        F.count_if(~pred & ~y).alias("tn"),
+    rows = counts.join(F.broadcast(thresholds.select(*by, "best_threshold")), list(by), "left")
+    late = F.coalesce(F.col("score") > F.col("best_threshold"), F.lit(False))
+    return rows.groupBy(*by).agg(
+        F.sum(F.when(late, F.col("pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(late, F.col("neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(late, 0).otherwise(F.col("pos"))).alias("fn"),
+        F.sum(F.when(late, 0).otherwise(F.col("neg"))).alias("tn"),
     )
-    return counts
 
 
 def metrics(conf: DataFrame, convention: str = "study") -> DataFrame:

@@ -3,9 +3,9 @@
 The four one-predictor models of the study are ``Model 1`` (book pages),
 ``Model 2`` (education), ``Model 3`` (occupation) and ``Model 4`` (home area).
 Each is fitted on the training rows where its predictor is present and
-scored on the test rows.  The scored test rows are melted into one long
-(model, score, label) table so that ROC curves, thresholds and confusion
-counts for all models come from the same few aggregates.
+scored on the test rows.  A score depends on one predictor's value only, so
+evaluation counts the test rows per value in one scan and scores those counts;
+ROC curves, thresholds and confusion counts all come from that small table.
 """
 
 from __future__ import annotations
@@ -77,34 +77,48 @@ class ModelStudy:
             return F.lit(None).cast("double")
         return sigmoid(F.lit(b0) + F.lit(b1) * F.col(pages))
 
-    def late_scores(self) -> DataFrame:
-        """Every test row with the four model scores."""
-        test = self.test()
+    def with_scores(self, rows: DataFrame) -> DataFrame:
+        """``rows``, which hold the four predictors, with the four model scores."""
         train = self.train()
-        out = test.select(*SCORE_KEY, "book_pages", "customer_education", "customer_occupation", "portland_postal_code")
-        out = out.withColumn("score_pages", self.pages_score())
+        out = rows.withColumn("score_pages", self.pages_score())
         for _, col, score in MODELS[1:]:
             rates = level_rates(train, col, LABEL).select(col, F.col("fitted_probability").alias(score))
             out = out.join(broadcast_if_small(rates), col, "left")
-        return out.select(*SCORE_KEY, *[s for _, _, s in MODELS])
+        return out
+
+    def late_scores(self) -> DataFrame:
+        """Every test row with the four model scores."""
+        rows = self.test().select(*SCORE_KEY, *[predictor for _, predictor, _ in MODELS])
+        return self.with_scores(rows).select(*SCORE_KEY, *[s for _, _, s in MODELS])
 
-    def long_scores(self) -> DataFrame:
-        """(model, score, late_return) for every test row and model."""
-        scores = self.study.written("late_scores", self.late_scores, self.test_fraction)
-        pairs = ", ".join(f"'{m}', {s}" for m, _, s in MODELS)
-        return scores.selectExpr(f"stack({len(MODELS)}, {pairs}) AS (model, score)", LABEL)
+    def score_counts(self) -> DataFrame:
+        """Late and on-time test rows per model and score (written once)."""
+        def build():
+            values = ev.outcomes(self.test(), [predictor for _, predictor, _ in MODELS])
+            pairs = ", ".join(f"'{m}', {s}" for m, _, s in MODELS)
+            long = self.with_scores(values).selectExpr(f"stack({len(MODELS)}, {pairs}) AS (model, score)", "pos", "neg")
+            return summed(long)
+        return self.study.written("score_counts", build, self.test_fraction)
 
     def evaluation(self, convention: str = "study") -> dict[str, DataFrame]:
-        return evaluate(self.long_scores(), ["model"], convention)
+        return evaluate(self.score_counts(), ["model"], convention)
+
+
+def summed(counts: DataFrame) -> DataFrame:
+    """``counts`` added up per model and score."""
+    return counts.groupBy("model", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
 
 
-def evaluate(long: DataFrame, by: list[str], convention: str = "study") -> dict[str, DataFrame]:
-    """ROC curve, AUC, best thresholds, confusion counts and metrics of scored rows."""
-    counts = ev.score_counts(long, by)
-    roc = ev.roc_curve(counts, by)
+def evaluate(counts: DataFrame, by: list[str], convention: str = "study") -> dict[str, DataFrame]:
+    """ROC curve, AUC, best thresholds, confusion counts and metrics from late and on-time rows per score.
+
+    Rows without a score only tell that their model exists.
+    """
+    scored = counts.where(F.col("score").isNotNull())
+    roc = ev.roc_curve(scored, by)
     best = ev.best_thresholds(roc, by)
-    conf = ev.confusion(long, best, by)
-    models = long.select(*by).distinct()
+    conf = ev.confusion(scored, best, by)
+    models = counts.select(*by).distinct()
     best = models.join(best, by, "left")
     conf = models.join(conf, by, "left").select(
         *by, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("tp", "fp", "fn", "tn")]
@@ -170,12 +184,10 @@ def segment_models(m: ModelStudy, segment: str, convention: str = "study") -> Da
     train = m.train().where(F.col(segment).isNotNull())
     fits = fit_logit_1d(predictor_counts(train, "book_pages", LABEL, [segment]), [segment])
     model_name = F.concat(F.lit("Model "), F.col(segment)).alias("model")
-    test = m.test().join(broadcast_if_small(fits.select(segment, "intercept", "slope")), segment, "inner")
-    scored = test.select(
-        model_name,
-        sigmoid(F.col("intercept") + F.col("slope") * F.col("book_pages")).alias("score"),
-        LABEL,
-    )
+    test = ev.outcomes(m.test(), [segment, "book_pages"])
+    test = test.join(broadcast_if_small(fits.select(segment, "intercept", "slope")), segment, "inner")
+    score = sigmoid(F.col("intercept") + F.col("slope") * F.col("book_pages")).alias("score")
+    scored = summed(test.select(model_name, score, "pos", "neg"))
     names = train.select(model_name).distinct()
     result = evaluate(scored, ["model"], convention)["metrics"]
     return names.join(result, "model", "left").select(

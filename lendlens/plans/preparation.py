@@ -37,17 +37,17 @@ def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round trip of the exports through the delivery CSV format.
 
-    Each normalized table is written as a header-first, fully quoted CSV
-    export, with columns in reverse order to show that reading binds by
-    header name, then read back.  ``mismatched`` counts read-back rows left
-    over after pairing them one-to-one with equal rows of the table.
+    Each export is written as it is, padding and missing markers included,
+    with columns in reverse order to show that reading binds by header name,
+    then read back and normalized.  ``mismatched`` counts read-back rows left
+    over after pairing them one-to-one with equal rows of the normalized table.
     """
     folder = new_run_dir(spark, "csv_exports")
     parts = []
     for name in TABLE_NAMES:
-        table = read_table(spark, tables_dir, name)
+        table, raw = read_table(spark, tables_dir, name), read_raw(spark, tables_dir, name)
         path = f"{folder}/{name}"
-        write_csv_export(table.select(*reversed(table.columns)), path)
+        write_csv_export(raw.select(*reversed(raw.columns)), path)
         back = read_csv_export(spark, name, path)
         cols = list(REQUIRED_COLUMNS[name])
         left = back.select(*cols).exceptAll(table.select(*cols))

@@ -8,21 +8,30 @@ field as text, then applies the same normalizing as the parquet reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendlens.sources.exports import normalize
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV export with a header row."""
-    (
-        df.write.mode("errorifexists")
-        .option("header", True)
-        .option("quoteAll", True)
-        .option("escape", '"')
-        .option("emptyValue", '""')
-        .csv(path)
-    )
+    """Write ``df`` as CSV files that each start with the header row.
+
+    The lines are built here because Spark's own CSV writer either quotes nulls
+    too or leaves other values unquoted.
+    """
+    def quoted(value: Column) -> Column:
+        return F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+
+    header = F.concat_ws(",", *[quoted(F.lit(name)) for name in df.columns])
+    fields = [F.coalesce(quoted(df[f"`{name}`"].cast("string")), F.lit("")) for name in df.columns]
+    # The lower 33 bits of the id number the rows of one partition, which becomes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
+    line = F.concat_ws(",", *fields)
+    lines = df.select(F.when(first, F.concat_ws("\n", header, line)).otherwise(line).alias("value"))
+    if df.isEmpty():
+        lines = df.sparkSession.range(1).select(header.alias("value"))
+    lines.write.mode("errorifexists").text(path)
 
 
 def read_csv_export(spark: SparkSession, name: str, path: str, multi_line: bool = True) -> DataFrame:

@@ -12,7 +12,7 @@ def scored(spark, scores, labels):
 
 
 def summary(spark, scores, labels, convention="study"):
-    out = evaluate(scored(spark, scores, labels), ["model"], convention)
+    out = evaluate(ev.outcomes(scored(spark, scores, labels), ["model", "score"]), ["model"], convention)
     best = out["best"].collect()[0]
     m = out["metrics"].collect()[0]
     return best, m, out
@@ -74,7 +74,7 @@ def test_auc_equals_pair_share(spark):
 
 
 def test_roc_has_all_cuts(spark):
-    counts = ev.score_counts(scored(spark, SCORES, LABELS), ["model"])
+    counts = ev.outcomes(scored(spark, SCORES, LABELS), ["model", "score"])
     roc = ev.roc_curve(counts, ["model"]).collect()
     assert len(roc) == len(SCORES) + 1
     ends = {r["threshold"]: (r["sensitivity"], r["specificity"]) for r in roc}
