@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.config import EXCLUDED_LEVELS, LONGEST_BUCKET, StudyConfig
+from lendlens.operators.ranking import numbered
 
 
 def loans_counted(flag: str = "late_return") -> Column:
@@ -97,17 +98,10 @@ def late_by_category(facts: DataFrame, cfg: StudyConfig | None = None) -> DataFr
 
 
 def category_rank(late_categories: DataFrame) -> DataFrame:
-    """Chart order of categories: position by late share descending, then category text.
-
-    The input has one row per category that passed the rate filter; the
-    window runs over those aggregated rows, never over loans.
-    """
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.col("proportion_late").desc_nulls_last(), F.col("book_categories").asc_nulls_last())
-    return late_categories.select(
-        "book_categories", "proportion_late", F.row_number().over(w).cast("int").alias("position")
-    )
+    """Chart order of categories: position by late share descending, then category text."""
+    rows = late_categories.select("book_categories", "proportion_late")
+    ranked = numbered(rows, by_rate(["book_categories"]), "position")
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def late_by_area_pages(facts: DataFrame) -> DataFrame:

@@ -109,3 +109,11 @@ def test_repeat_late_borrowers(facts):
     assert r["library_ids"] == ["L1", "L2", "L3"]
     looser = rates.repeat_late_borrowers(facts, cfg.with_(repeat_late_share=0.4))
     assert {x["customer_id"] for x in looser.collect()} == {"c1", "c3"}
+
+
+def test_category_positions_over_many_tasks(spark):
+    rows = [(f"category {k * 7919 % 1000:03}", k % 5 / 5) for k in range(1000)]
+    table = spark.createDataFrame(rows, "book_categories string, proportion_late double")
+    got = {r["book_categories"]: r["position"] for r in rates.category_rank(table.repartition(5)).collect()}
+    assert got == {name: k for k, (name, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), 1)}
+    assert rates.category_rank(table.limit(0)).count() == 0
