@@ -19,7 +19,6 @@ from lendlens.operators.joins import broadcast_if_small
 from lendlens.operators.logit import fit_logit_1d, fit_logit_glm, level_rates, predictor_counts, sigmoid
 from lendlens.operators.sampling import stratified_split
 from lendlens.plans.study import LoanStudy
-from lendlens.workspace import new_run_dir
 
 LABEL = "late_return"
 MODELS = (
@@ -51,8 +50,7 @@ class ModelStudy:
     def split(self) -> DataFrame:
         """Loan facts with ``is_test`` (written once)."""
         def build():
-            work = new_run_dir(self.spark, "split_work")
-            return stratified_split(self.study.facts(), LABEL, self.cfg.split_seed, self.test_fraction, work)
+            return stratified_split(self.study.facts(), LABEL, self.cfg.split_seed, self.test_fraction)
         return self.study.written("train_test_split", build, self.test_fraction)
 
     def train(self) -> DataFrame:

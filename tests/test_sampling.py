@@ -12,6 +12,13 @@ from lendlens.workspace import new_run_dir
 SCHEMA = "book_id string, customer_id string, library_id string, date_checkout date, date_returned date, book_pages double, late_return boolean"
 
 
+def table(spark, data, parts=2):
+    """The rows as a written table of several files."""
+    path = new_run_dir(spark, "test_split")
+    spark.createDataFrame(data, SCHEMA).repartition(parts).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def rows():
     out = []
     d = dt.date(2018, 1, 1)
@@ -40,8 +47,7 @@ def test_split_matches_brute_force_under_any_partitioning(spark):
     data = rows()
     expected = brute_force_test_keys(data)
     for parts in (1, 3, 8):
-        df = spark.createDataFrame(data, SCHEMA).repartition(parts)
-        out = stratified_split(df, "late_return", "123", 0.8, new_run_dir(spark, "test_split"), partitions=parts + 2)
+        out = stratified_split(table(spark, data, parts), "late_return", "123", 0.8)
         got = sorted(r[0] for r in out.where("is_test").select(split_key("123")).collect())
         assert got == expected
         assert out.count() == len(data)
@@ -49,7 +55,7 @@ def test_split_matches_brute_force_under_any_partitioning(spark):
 
 def test_class_sizes_are_exact(spark):
     data = rows()
-    out = stratified_split(spark.createDataFrame(data, SCHEMA), "late_return", "123", 0.2, new_run_dir(spark, "test_split"))
+    out = stratified_split(table(spark, data), "late_return", "123", 0.2)
     sizes = {(r[0], r[1]): r[2] for r in out.groupBy("late_return", "is_test").count().collect()}
     for cls in (False, True):
         n = sum(1 for r in data if r[6] == cls)
@@ -60,7 +66,16 @@ def test_class_sizes_are_exact(spark):
 def test_small_classes(spark):
     d = dt.date(2018, 3, 1)
     data = [(f"b{i}", "c", "L", d, d, 300.0, i < 6) for i in range(17)]
-    out = stratified_split(spark.createDataFrame(data, SCHEMA), "late_return", "123", 0.8, new_run_dir(spark, "test_split"))
+    out = stratified_split(table(spark, data), "late_return", "123", 0.8)
     sizes = {(r[0], r[1]): r[2] for r in out.groupBy("late_return", "is_test").count().collect()}
     assert sizes == {(False, True): 9, (False, False): 2, (True, True): 5, (True, False): 1}
     assert out.select(F.col("is_test").isNull().alias("n")).where("n").count() == 0
+
+
+def test_a_class_of_equal_rows_is_cut_at_its_share(spark):
+    d = dt.date(2018, 3, 1)
+    data = [("b", "c", "L", d, d, None, flag) for flag in [True] * 501 + [None] * 7]
+    out = stratified_split(table(spark, data, 3), "late_return", "123", 0.2)
+    sizes = {(r[0], r[1]): r[2] for r in out.groupBy("late_return", "is_test").count().collect()}
+    assert sizes == {(True, True): 101, (True, False): 400, (None, True): 2, (None, False): 5}
+    assert stratified_split(table(spark, data[:0]), "late_return", "123", 0.2).count() == 0
