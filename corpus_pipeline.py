@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlens import workspace
 from lendlens.llm.byte_bpe import encode_documents
+from lendlens.llm.components import written
 from lendlens.llm.decontamination import drop_contaminated
 from lendlens.llm.jobs import read, tokenizer_file
 from lendlens.llm.near_duplicates import near_duplicate_groups
@@ -25,7 +26,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Rows that repeat a ``doc_id`` stay or go together; rows without one stay.
     """
     groups = near_duplicate_groups(docs, shingle_words=5, percent=80)
-    copies = groups.where("not kept").select("doc_id").distinct()
+    # Written first, so that Spark knows their size and moves the texts only if the ids are too many to broadcast.
+    copies = written(groups.where("not kept").select("doc_id").distinct(), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
