@@ -135,3 +135,16 @@ def test_merge_sees_moved_values_and_a_later_date(spark):
     now = {**tables, "customers": moved}
     got, want = merge_table(folder, now, late), loan_facts(now, late).select(*LOAN_FACT_COLUMNS)
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_merge_rewrites_only_the_days_touched(spark):
+    study = LoanStudy(spark, data_dir("sf0.001"))
+    t, folder = study.tables, new_run_dir(spark, "test_merge")
+    day = study.facts().agg(F.max("date_checkout")).first()[0]
+    without = t["checkouts"].where(~F.coalesce(F.col("date_checkout").startswith(str(day)), F.lit(False)))
+    create_table(folder, {**t, "checkouts": without}, study.cfg)
+    assert same_rows(merge_table(folder, t, study.cfg), study.facts())
+    written = os.listdir(f"{folder.replace('file:', '')}/facts/v=2")
+    assert [name for name in written if name.startswith("day=")] == [f"day={day}"]
+    # A day that loses all its loans is empty afterwards.
+    assert same_rows(merge_table(folder, {**t, "checkouts": without}, study.cfg), study.facts().where(F.col("date_checkout") != day))
