@@ -37,6 +37,22 @@ def masked_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(out)
 
 
+def largest_overlap(equal: np.ndarray) -> tuple[int, int, int]:
+    """First word, number of words and equal words of the stretch with the most equal words.
+
+    Only stretches with enough equal words for their different ones count;
+    ``equal`` tells for each word whether it is equal.
+    """
+    n_before = np.concatenate([[0], np.cumsum(equal)])
+    worth = n_before - EQUAL_PER_DIFFERENT * (np.arange(len(n_before)) - n_before)
+    # From each place, the last one that is worth no less.
+    most_after = np.maximum.accumulate(worth[::-1])
+    last = len(equal) - np.searchsorted(most_after, worth)
+    first = int((n_before[last] - n_before).argmax())
+    inside = first + np.flatnonzero(equal[first : last[first]])
+    return (int(inside[0]), int(inside[-1] - inside[0] + 1), len(inside)) if len(inside) else (0, 0, 0)
+
+
 class Passages:
     """Benchmark items with an index of their seeds."""
 
@@ -59,14 +75,9 @@ class Passages:
         for text, item, shift in alignments.tolist():
             start = max(before[text], (self.ends[item - 1] if item else 0) + shift)
             end = min(before[text + 1], self.ends[item] + shift)
-            equal = words[start:end] == self.words[start - shift : end - shift]
-            worth = np.concatenate([[0], np.cumsum(np.where(equal, 1, -EQUAL_PER_DIFFERENT))])
-            gain = worth - np.minimum.accumulate(worth)
-            last = int(gain.argmax())
-            first = int(worth[: last + 1].argmin())
-            n_equal = int(equal[first:last].sum())
+            first, n_words, n_equal = largest_overlap(words[start:end] == self.words[start - shift : end - shift])
             if n_equal >= LEAST_EQUAL and n_equal > best.get((text, item), (0, 0, 0))[2]:
-                best[text, item] = (int(start + first - before[text]), last - first, n_equal)
+                best[text, item] = (int(start + first - before[text]), n_words, n_equal)
         return [(*pair, *found) for pair, found in best.items()]
 
 
@@ -90,7 +101,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; all texts are compared whole, words being runs of letters and
     digits in any case.  Returns ``doc_id``, ``item_id``, ``first_word`` (where
-    the longest overlap starts in the document), ``n_words`` and ``n_equal``.
+    the largest overlap starts in the document), ``n_words`` and ``n_equal``.
 
     Items and texts of fewer than twelve words, null and empty ones match
     nothing.  Repeated rows are reported once for each.  Every document is

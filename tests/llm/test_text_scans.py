@@ -1,6 +1,9 @@
 import hashlib
+from itertools import product
 
-from lendlens.llm.decontamination import benchmark_overlaps, drop_contaminated
+import numpy as np
+
+from lendlens.llm.decontamination import Passages, benchmark_overlaps, drop_contaminated, largest_overlap
 from lendlens.llm.license_scan import scan_licenses
 from lendlens.llm.secret_scan import MASK, mask_secrets, scan_secrets
 from tests.llm.rows import ODD, documents, prose
@@ -18,6 +21,22 @@ def test_benchmark_passages_are_found_with_words_replaced(spark):
     assert benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_overlaps_count_whole_not_only_their_cleanest_part():
+    passages = Passages([(1, prose(15, 7))])
+    words = passages.words.copy()
+    words[[9, 11]] = 0
+    assert passages.overlaps(words, np.array([0, 15])) == [(0, 0, 0, 15, 13)]
+
+
+def test_largest_overlap_for_all_replacements_in_a_short_item():
+    stretches = [(a, b) for a in range(14) for b in range(a + 1, 15)]
+    for equal in product((False, True), repeat=14):
+        counts = [(sum(equal[a:b]), b - a) for a, b in stretches]
+        most = max((same for same, n in counts if same >= 4 * (n - same)), default=0)
+        first, n, same = largest_overlap(np.array(equal))
+        assert same == most == sum(equal[first : first + n]) and same >= 4 * (n - same)
+
+
 def test_licence_phrases_and_notices_with_errors(spark):
     texts = ["Under the GNU General\nPublic  License. MIT License!", "Relesed under the MIT licence", "mitt license", *ODD]
     rows = {x.doc_id: x for x in scan_licenses(documents(spark, texts)).collect()}
