@@ -1,8 +1,8 @@
 """Benchmark passages inside documents, found with spaced seeds.
 
-A seed looks at twelve words in a row and ignores some of them, so a passage
-with some words replaced still gives equal hashes.  Around each hit, document
-and benchmark item are compared word by word.
+A seed looks at some words in a row and ignores others, so a passage with some
+words replaced still gives equal hashes.  Around each hit, document and
+benchmark item are compared word by word.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from lendlens.llm.word_hashes import NOT_ALPHANUMERIC, PLACES, HashIndex, mix, text_runs, word_hashes
 
-#: Words that count (1) and words that are ignored (0) in each seed.
-MASKS = ("111101011011", "110111101101", "101101110111", "111011010111")
-SPAN = len(MASKS[0])
+#: Words that count (1) and words that are ignored (0) in each seed.  Wherever the
+#: different words of an overlap stand, one of the seeds fits between them.  That
+#: needs a look at overlaps of up to 25 words only: of two halves of a longer one,
+#: one is an overlap itself.
+MASKS = ("1101111", "11101000011", "1110010101")
 #: An overlap has at least so many equal words ...
 LEAST_EQUAL = 11
 #: ... and each different word in it needs so many equal ones (4: at least 80 % are equal).
@@ -29,10 +31,10 @@ BLOCK_WORDS = 1 << 20
 
 
 def masked_hashes(words: np.ndarray, mask: str) -> np.ndarray:
-    """A hash of the words that count, for each ``SPAN`` words in a row."""
-    n = max(len(words) - SPAN + 1, 0)
+    """A hash of the words that count, for each place where the mask fits."""
+    n = max(len(words) - len(mask) + 1, 0)
     out = np.full(n, int(mask, 2), np.uint64)
-    for k in (k for k in range(SPAN) if mask[k] == "1"):
+    for k in (k for k in range(len(mask)) if mask[k] == "1"):
         out += words[k : k + n] * PLACES[k]
     return mix(out)
 
@@ -67,9 +69,10 @@ class Passages:
     def overlaps(self, words: np.ndarray, before: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """Text, item, first word, number of words and equal words of the best overlap of each text and item."""
         pairs = [seeds.find(masked_hashes(words, mask)) for seeds, mask in zip(self.seeds, MASKS)]
+        spans = np.repeat([len(mask) for mask in MASKS], [len(here) for here, _ in pairs])
         here, there = (np.concatenate(side) for side in zip(*pairs))
         text, item = np.searchsorted(before, here, "right") - 1, np.searchsorted(self.ends, there, "right")
-        inside = (here + SPAN <= before[text + 1]) & (there + SPAN <= self.ends[item])
+        inside = (here + spans <= before[text + 1]) & (there + spans <= self.ends[item])
         alignments = np.unique(np.stack([text, item, here - there], axis=1)[inside], axis=0)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for text, item, shift in alignments.tolist():
@@ -103,7 +106,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     digits in any case.  Returns ``doc_id``, ``item_id``, ``first_word`` (where
     the largest overlap starts in the document), ``n_words`` and ``n_equal``.
 
-    Items and texts of fewer than twelve words, null and empty ones match
+    Items and texts of fewer than eleven words, null and empty ones match
     nothing.  Repeated rows are reported once for each.  Every document is
     scanned where it lies; nothing is shuffled.
     """

@@ -1,5 +1,5 @@
 import hashlib
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 
@@ -37,6 +37,15 @@ def test_largest_overlap_for_all_replacements_in_a_short_item():
         assert same == most == sum(equal[first : first + n]) and same >= 4 * (n - same)
 
 
+def test_passages_are_found_wherever_words_are_replaced():
+    for n in range(11, 26):
+        passages = Passages([(1, prose(n, 7))])
+        places = np.array(list(combinations(range(n), min(n - 11, n // 5))), int)
+        texts = np.tile(passages.words, (len(places), 1))
+        np.put_along_axis(texts, places, np.uint64(0), 1)
+        assert len(passages.overlaps(texts.ravel(), np.arange(len(places) + 1) * n)) == len(places)
+
+
 def test_licence_phrases_and_notices_with_errors(spark):
     texts = ["Under the GNU General\nPublic  License. MIT License!", "Relesed under the MIT licence", "mitt license", *ODD]
     rows = {x.doc_id: x for x in scan_licenses(documents(spark, texts)).collect()}
