@@ -91,11 +91,13 @@ def notices_in(text: str) -> list[tuple[int, int, str, int]]:
                 own.append([low, high])
     found = []
     for notice, own in windows.items():
-        for low, high in own:
-            place = low
-            while match := patterns[notice].search(text, place, high):
+        shortest = len(notice) - len(notice) // LETTERS_PER_ERROR
+        while own:
+            low, high = own.pop()
+            # The best match of the window need not be the first: others may stand on both sides.
+            if high - low >= shortest and (match := patterns[notice].search(text, low, high)):
                 found.append((match.start(), match.end(), notice, sum(match.fuzzy_counts)))
-                place = match.end()
+                own += [[low, match.start()], [match.end(), high]]
     return sorted(found)
 
 

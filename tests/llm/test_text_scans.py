@@ -4,7 +4,7 @@ from itertools import combinations, product
 import numpy as np
 
 from lendlens.llm.decontamination import Passages, benchmark_overlaps, drop_contaminated, largest_overlap
-from lendlens.llm.license_scan import scan_licenses
+from lendlens.llm.license_scan import scan_licenses, scan_text
 from lendlens.llm.secret_scan import MASK, mask_secrets, scan_secrets
 from tests.llm.rows import ODD, documents, prose
 
@@ -56,6 +56,13 @@ def test_licence_phrases_and_notices_with_errors(spark):
     assert all(rows[k].labels == "" and rows[k].score == 0 for k in range(2, len(texts)))
 
 
+def test_each_of_several_close_notices_is_found():
+    # Typing errors made up for the test.
+    lines = ["relesed under the mit license", "released under the mit license", "relesed undr the mit license"]
+    notices = scan_text(" and ".join(lines))[2]
+    assert notices == [(0, 4, "mit", 1), (6, 10, "mit", 0), (12, 16, "mit", 2)]
+
+
 def test_secrets_by_owner(spark):
     # Credentials made up for the test.
     shared, own = "deadbeef" * 4, "0123456789abcdef" * 2
