@@ -2,7 +2,8 @@
 
 A seed looks at some words in a row and ignores others, so a passage with some
 words replaced still gives equal hashes.  Around each hit, document and
-benchmark item are compared word by word.
+benchmark item are compared word by word.  Items too short for that are found
+by one hash of all their words.
 """
 
 from __future__ import annotations
@@ -65,6 +66,12 @@ class Passages:
         self.words = np.concatenate([words for words, _ in runs])
         self.ends = np.cumsum(np.concatenate([np.diff(before) for _, before in runs]))
         self.seeds = [HashIndex(masked_hashes(self.words, mask)) for mask in MASKS]
+        #: For each number of words below LEAST_EQUAL: a mask of that length, the items, and an index of them.
+        self.short = []
+        sizes = np.diff(self.ends, prepend=0)
+        for size in np.unique(sizes[(sizes > 0) & (sizes < LEAST_EQUAL)]):
+            mask, short = "1" * int(size), np.flatnonzero(sizes == size)
+            self.short.append((mask, short, HashIndex(masked_hashes(self.words, mask)[self.ends[short] - size])))
 
     def overlaps(self, words: np.ndarray, before: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """Text, item, first word, number of words and equal words of the best overlap of each text and item."""
@@ -81,7 +88,18 @@ class Passages:
             first, n_words, n_equal = largest_overlap(words[start:end] == self.words[start - shift : end - shift])
             if n_equal >= LEAST_EQUAL and n_equal > best.get((text, item), (0, 0, 0))[2]:
                 best[text, item] = (int(start + first - before[text]), n_words, n_equal)
-        return [(*pair, *found) for pair, found in best.items()]
+        return [(*pair, *found) for pair, found in best.items()] + self._short_copies(words, before)
+
+    def _short_copies(self, words: np.ndarray, before: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        """The same for the first whole copy of each item of fewer than ``LEAST_EQUAL`` words."""
+        found = []
+        for mask, short, index in self.short:
+            here, there = index.find(masked_hashes(words, mask))
+            text = np.searchsorted(before, here, "right") - 1
+            copies = np.stack([text, short[there], here - before[text]], axis=1)[here + len(mask) <= before[text + 1]]
+            firsts = np.unique(copies[:, :2], axis=0, return_index=True)[1]
+            found += [(*copy, len(mask), len(mask)) for copy in copies[firsts].tolist()]
+        return found
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Passages]:
@@ -106,9 +124,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     digits in any case.  Returns ``doc_id``, ``item_id``, ``first_word`` (where
     the largest overlap starts in the document), ``n_words`` and ``n_equal``.
 
-    Items and texts of fewer than eleven words, null and empty ones match
-    nothing.  Repeated rows are reported once for each.  Every document is
-    scanned where it lies; nothing is shuffled.
+    An item of fewer than eleven words, even of one, is found where a document
+    holds all of it unchanged.  Null and empty items and texts match nothing.
+    Repeated rows are reported once for each.  Every document is scanned where
+    it lies; nothing is shuffled.
     """
     schema = "doc_id long, item_id long, first_word long, n_words long, n_equal long"
     names = [part.split()[0] for part in schema.split(", ")]

@@ -46,6 +46,16 @@ def test_passages_are_found_wherever_words_are_replaced():
         assert len(passages.overlaps(texts.ravel(), np.arange(len(places) + 1) * n)) == len(places)
 
 
+def test_short_items_are_found_as_whole_copies(spark):
+    question = "Which river flows through Lima?"
+    texts = [f"{prose(20, 1)} which RIVER flows, through lima. {question}", "which river flows", "through Lima", "Which river flows through Cusco?", None]
+    docs = documents(spark, texts)
+    benchmark = spark.createDataFrame([(1, question), (2, prose(30, 2)), (3, "Cusco"), (4, question)], "item_id long, text string")
+    found = sorted(tuple(x) for x in benchmark_overlaps(docs, benchmark).collect())
+    assert found == [(0, 1, 20, 5, 5), (0, 4, 20, 5, 5), (3, 3, 4, 1, 1)]
+    assert [x.doc_id for x in drop_contaminated(docs, benchmark).collect()] == [1, 2, 4]
+
+
 def test_licence_phrases_and_notices_with_errors(spark):
     texts = ["Under the GNU General\nPublic  License. MIT License!", "Relesed under the MIT licence", "mitt license", *ODD]
     rows = {x.doc_id: x for x in scan_licenses(documents(spark, texts)).collect()}
