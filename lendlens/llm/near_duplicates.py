@@ -18,6 +18,7 @@ Work stays near the number of documents however large a group of copies is:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
 
@@ -32,33 +33,45 @@ from lendlens.llm.word_hashes import WHITE_SPACE, mix, shingle_hashes, text_runs
 
 #: Shingles are dealt to this many places (a power of two) before permuting.
 PLACES = 1 << 20
-#: A signature has BANDS * ROWS values.  At a similarity of 0.85 all bands
-#: differ for 4 pairs in 100,000, at 0.9 for 1 in 100 million.
-BANDS, ROWS = 32, 8
+#: Share of the pairs just alike enough for a link whose bands may all differ; more alike ones are missed less.
+MISSED = 4e-5
+#: A band has at most so many values of the signature.
+MOST_ROWS = 8
+
+
+def band_sizes(percent: int) -> tuple[int, int]:
+    """Number of bands, and of signature values in each, for links from ``percent`` % on.
+
+    One band is equal for a quarter or more of the pairs at that similarity, so
+    a few dozen bands do for any percentage.
+    """
+    alike = min(percent, 99) / 100
+    rows = min(max(int(math.log(1 / 4) / math.log(alike)), 1), MOST_ROWS)
+    return math.ceil(math.log(MISSED) / math.log(1 - alike**rows)), rows
 
 
 @cache
-def _permutations() -> tuple[np.ndarray, np.ndarray]:
+def _permutations(n_values: int) -> tuple[np.ndarray, np.ndarray]:
     """The first permutation, and at each place the second one shifted by 0, 1, 2, ..."""
     random = np.random.Generator(np.random.PCG64(8731))
     first, second = (random.permutation(PLACES).astype(np.int32) for _ in range(2))
-    second = np.concatenate([second, second[: BANDS * ROWS]])
-    return first, np.lib.stride_tricks.sliding_window_view(second, BANDS * ROWS)
+    second = np.concatenate([second, second[:n_values]])
+    return first, np.lib.stride_tricks.sliding_window_view(second, n_values)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """Minima of the shingles' places under each shift of the second permutation."""
-    first, shifted = _permutations()
+def signature(shingles: np.ndarray, n_values: int) -> np.ndarray:
+    """Minima of the shingles' places under each of ``n_values`` shifts of the second permutation."""
+    first, shifted = _permutations(n_values)
     places = first[(shingles >> np.uint64(44)).astype(np.int64)]
     parts = [shifted[places[k : k + 4096]].min(axis=0) for k in range(0, len(places), 4096)]
     return np.minimum.reduce(parts)
 
 
-def _band_keys(signatures: np.ndarray) -> np.ndarray:
+def _band_keys(signatures: np.ndarray, n_bands: int) -> np.ndarray:
     """One 64-bit key for each band of each signature; keys of different bands differ."""
-    rows = signatures.reshape(-1, BANDS, ROWS).astype(np.uint64)
-    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
-    for k in range(ROWS):
+    rows = signatures.reshape(len(signatures), n_bands, -1).astype(np.uint64)
+    keys = np.broadcast_to(np.arange(n_bands, dtype=np.uint64), rows.shape[:2])
+    for k in range(rows.shape[2]):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k] + np.uint64(1))
     return keys.view(np.int64)
 
@@ -71,8 +84,9 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(shingle_hashes(words[a:b], size))
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+def fingerprints(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Per document: the size of its shingle set, a 128-bit key of the set, and its band keys."""
+    n_bands, n_rows = band_sizes(percent)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,9 +95,9 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
                 sizes.append(len(found))
                 keys.append((found.sum(dtype=np.uint64), mix(found ^ np.uint64(977)).sum(dtype=np.uint64)))
                 if len(found):
-                    minima.append(signature(found))
-            bands = _band_keys(np.array(minima)).ravel() if minima else np.empty(0, np.int64)
-            ends = np.cumsum([0, *(BANDS * (n > 0) for n in sizes)], dtype=np.int32)
+                    minima.append(signature(found, n_bands * n_rows))
+            bands = _band_keys(np.array(minima), n_bands).ravel() if minima else np.empty(0, np.int64)
+            ends = np.cumsum([0, *(n_bands * (n > 0) for n in sizes)], dtype=np.int32)
             keys = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -170,7 +184,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     ``doc_id`` is compared with nothing and kept, with a null group.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    prints = written(fingerprints(docs, shingle_words), "fingerprints")
+    prints = written(fingerprints(docs, shingle_words, percent), "fingerprints")
     known = prints.where("n_shingles > 0 and doc_id is not null")
     sets = known.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("doc_id"))
 

@@ -1,7 +1,7 @@
 import random
 
 from lendlens.llm.components import components
-from lendlens.llm.near_duplicates import near_duplicate_groups
+from lendlens.llm.near_duplicates import band_sizes, fingerprints, near_duplicate_groups
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -35,6 +35,18 @@ def test_groups_equal_all_pairs(spark):
     assert all(x.n_shingles == len(shingles(texts[x.doc_id], 3)) for x in found)
 
 
+def test_pairs_just_alike_enough_share_a_band(spark):
+    texts = []
+    for seed in range(3000):  # 80 of 100 different words in common
+        words = [f"{seed}x{k}" for k in range(100)]
+        texts += [" ".join(words[:90]), " ".join(words[:80] + words[90:])]
+    bands = {x.doc_id: set(x.bands) for x in fingerprints(documents(spark, texts), 1, 80).collect()}
+    assert all(bands[k] & bands[k + 1] for k in range(0, len(texts), 2))
+    for percent in range(10, 101):
+        n_bands, n_rows = band_sizes(percent)
+        assert (1 - (percent / 100) ** n_rows) ** n_bands <= 4e-5
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f")]
     found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
