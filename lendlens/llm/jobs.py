@@ -14,6 +14,7 @@ from lendlens.llm.personal_data import find_personal_data
 from lendlens.llm.quality_rules import quality_report
 from lendlens.llm.secret_scan import scan_secrets
 from lendlens.llm.token_counts import token_counts
+from lendlens.llm.top_products import scaled_components, top_products
 from lendlens.llm.toxicity import toxicity_scores
 
 
@@ -69,3 +70,8 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids per document and the text they decode to, as digests."""
     return encoding_round_trip(read(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors of highest inner product with every twentieth one, over all vectors."""
+    return top_products(scaled_components(read(spark, tables_dir, "embeddings")), "vec_id % 20 = 0")
