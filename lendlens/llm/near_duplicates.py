@@ -11,9 +11,9 @@ Work stays near the number of documents however large a group of copies is:
 * shingles that no other candidate has bound the similarity a document can
   reach, which drops most texts that merely share a passage;
 * in each bucket every text is first compared with one centre, the text with
-  the fewest such shingles.  What two texts share with the centre, and how many
-  further shingles each shares with anyone, bounds what they can share with
-  each other.  Only pairs still apart and within that bound are compared.
+  the fewest such shingles.  Two further texts can only be alike if they differ
+  from the centre in the same rare ways; only pairs still apart that do are
+  compared.
 """
 
 from __future__ import annotations
@@ -116,25 +116,40 @@ def fingerprints(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame
 
 #: Members compared with one copy of their group's centre.
 MEMBERS_PER_CENTRE = 256
+#: Shingle hashes a task gathers before it passes rows on.
+HELD_SHINGLES = 1 << 20
 
 
 def compared(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) with the size of what their full shingle sets share, and whether that makes a link.
+    """The pairs (``a``, ``b``), compared on their full shingle sets.
+
+    Adds the sizes ``n_a`` and ``n_b`` of the sets, the shingles ``differ`` that
+    only one of them has, and whether they are alike enough to be ``linked``.
 
     Each centre ``a`` travels once for every few hundred of its partners, so a
     popular centre is spread over tasks, and a task holds one centre at a time.
     """
-    salts = F.ceil(F.col("n") / MEMBERS_PER_CENTRE)
-    salted = pairs.join(pairs.groupBy("a").agg(F.count("*").alias("n")), "a")
+    # Written first, so that Spark knows how few they are and need not gather a popular centre's pairs to join them.
+    popular = pairs.groupBy("a").agg(F.count("*").alias("n")).where(F.col("n") > MEMBERS_PER_CENTRE)
+    salts = F.ceil(F.coalesce("n", F.lit(1)) / MEMBERS_PER_CENTRE)
+    salted = pairs.join(written(popular, "popular-centres"), "a", "left")
     salted = salted.select("a", F.pmod(F.xxhash64("b"), salts).alias("salt"), F.col("b").alias("doc_id"))
     centres = salted.select("a", "salt", F.col("a").alias("doc_id")).distinct()
     rows = salted.union(centres).join(texts, "doc_id").select("a", "salt", "doc_id", "text")
     rows = rows.repartition("a", "salt").sortWithinPartitions("a", "salt", F.col("doc_id") != F.col("a"))
 
+    def gathered(found: list[tuple]) -> pa.RecordBatch:
+        a, b, n_a, n_b, differ = zip(*found) if found else [()] * 5
+        ends = np.cumsum([0, *map(len, differ)], dtype=np.int32)
+        shared = (np.array(n_a, np.int64) + np.array(n_b, np.int64) - np.diff(ends)) // 2
+        linked = 100 * shared >= percent * (np.diff(ends) + shared)
+        shingles = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *differ])))
+        columns = [pa.array(x, pa.int64()) for x in (a, b, n_a, n_b)]
+        return pa.RecordBatch.from_arrays([*columns, shingles, pa.array(linked)], ["a", "b", "n_a", "n_b", "differ", "linked"])
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, centre = None, []
+        group, centre, found, held = None, [], [], 0
         for batch in batches:
-            found = []
             a, salt, doc = (batch.column(k).to_pylist() for k in range(3))
             for k, own in enumerate(shingle_sets(batch.column(3), shingle_words)):
                 if (a[k], salt[k]) != group:
@@ -144,14 +159,67 @@ def compared(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: in
                         centre.append(own)
                     continue
                 for other in centre:
-                    shared = len(np.intersect1d(own, other, assume_unique=True))
-                    found.append((a[k], doc[k], shared, 100 * shared >= percent * (len(own) + len(other) - shared)))
-            kinds = zip(("a", "b", "shared", "linked"), (pa.int64(), pa.int64(), pa.int64(), pa.bool_()))
-            yield pa.RecordBatch.from_pydict(
-                {name: pa.array([x[k] for x in found], kind) for k, (name, kind) in enumerate(kinds)}
-            )
-
-    return rows.mapInArrow(task, "a long, b long, shared long, linked boolean")
+                    differ = np.setxor1d(own, other, assume_unique=True).view(np.int64)
+                    found.append((a[k], doc[k], len(other), len(own), differ))
+                    held += len(differ)
+                if held >= HELD_SHINGLES:
+                    yield gathered(found)
+                    found, held = [], 0
+        yield gathered(found)
+
+    return rows.mapInArrow(task, "a long, b long, n_a long, n_b long, differ array<long>, linked boolean")
+
+
+def pairs_apart(tested: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of members of one centre that may be linked, but aren't yet in one component.
+
+    ``tested`` holds the members ``b`` of each centre ``a`` as ``compared`` gives
+    them, ``joined`` the component of each linked id.
+
+    What two members share shows in how they differ from their centre.  With d
+    and e shingles that differ, o of them the same ones, the two sets differ by
+    d + e - 2o.  So a link needs (100 + percent) * (d + e - 2o) to be at most
+    (100 - percent) times the sum of their sizes, or, with the excess
+    x = (100 + percent) * d - (100 - percent) * size of each member, an o of at
+    least (x + y) / 2 / (100 + percent).  Where that needs no o at all, both are
+    linked to the centre itself.
+
+    Two lists that must share o entries share one among the first
+    length - o + 1 of each, in any common order.  In order of how many members
+    have an entry, those first ones are mostly a member's own changes.  So few
+    members meet that aren't alike, also where thousands vary one text.
+    """
+    size = F.lit(100 - percent)
+    excess = (100 + percent) * F.size("differ") - size * F.col("n_b")
+    members = tested.select("a", "b", "n_a", F.size("differ").alias("n"), excess.alias("excess"), "linked", "differ")
+    # Members linked to the centre are in its component; without others there is no pair.
+    mixed = members.groupBy("a").agg(F.count("*").alias("all"), F.count_if("linked").alias("near")).where("all > 1 and near < all")
+    members = members.join(written(mixed.select("a"), "mixed-centres"), "a").withColumn("variant", F.xxhash64("differ"))
+
+    # The least excess of a partner that isn't linked to the centre, and of any partner at all.
+    other = F.greatest("excess", size * F.col("n_a") + 1)
+    fewest = F.ceil((F.col("excess") + other) / (2 * (100 + percent)))
+    fewest_after = F.greatest(F.ceil((F.col("excess") - size * F.col("n_a")) / 200), F.lit(1))
+    members = members.withColumns({"early": F.col("n") - fewest + 1, "late": F.col("n") - fewest_after + 1})
+    members = written(members, "centre-members")
+
+    entries = members.select("a", "b", "variant", F.explode("differ").alias("entry"))
+    common = entries.groupBy("a", "entry").agg(F.count("*").alias("holders")).where("holders > 1")
+    ranked = entries.join(common, ["a", "entry"]).groupBy("a", "b", "variant")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("holders", "entry"))).alias("entries"))
+    # Entries that nobody else has come first; they only take up places.
+    ranked = ranked.join(members.drop("differ"), ["a", "b", "variant"]).withColumn("alone", F.col("n") - F.size("entries"))
+    ranked = ranked.join(joined.withColumnRenamed("id", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
+
+    def first(places: str) -> DataFrame:
+        own = F.slice("entries", F.lit(1), F.greatest(F.col(places) - F.col("alone"), F.lit(0)).cast("int"))
+        return ranked.select("a", "b", "component", "excess", F.explode(own.entry).alias("entry"))
+
+    x, y = first("early").alias("x"), first("late").alias("y")
+    same = (F.col("x.a") == F.col("y.a")) & (F.col("x.entry") == F.col("y.entry"))
+    after = F.struct("x.excess", "x.b") < F.struct("y.excess", "y.b")
+    pairs = x.join(y, same & after & (F.col("x.component") != F.col("y.component")))
+    return pairs.select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
 
 
 def unique_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -204,15 +272,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     tested = written(compared(pairs, texts, shingle_words, percent), "compared-pairs")
     joined = components(tested.where("linked"))
 
-    shared = tested.groupBy(F.col("a").alias("centre"), F.col("b").alias("doc_id")).agg(F.max("shared").alias("central"))
-    rest = rest.join(shared, ["centre", "doc_id"]).join(joined.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    rest = rest.withColumn("component", F.coalesce("component", "doc_id"))
-    rest = rest.withColumn("further", F.greatest(F.expr("n_shingles - own - central"), F.lit(0)))
-    most = F.least("x.central", "y.central") + F.least("x.further", "y.further")
-    near = 100 * most >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles") - most)
-    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") < F.col("y.component"))
-    pairs = rest.alias("x").join(rest.alias("y"), apart & near)
-    pairs = written(pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "pairs")
+    pairs = written(pairs_apart(tested, joined, percent), "pairs")
     more = compared(pairs, texts, shingle_words, percent).where("linked").select("a", "b")
 
     joined = components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))

@@ -1,7 +1,7 @@
 import random
 
 from lendlens.llm.components import components
-from lendlens.llm.near_duplicates import band_sizes, fingerprints, near_duplicate_groups
+from lendlens.llm.near_duplicates import band_sizes, fingerprints, near_duplicate_groups, pairs_apart
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -58,3 +58,36 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(9)] + [(60, 60), (71, 70), (None, 3)], "a long, b long")
     found = {x.id: x.component for x in components(links).collect()}
     assert found == {k: 0 for k in range(10)} | {70: 70, 71: 70}
+
+
+def variations(n, words, changed, seed):
+    """Texts that each replace some words of one text by new ones."""
+    r, base = random.Random(seed), prose(words, seed).split()
+    texts = []
+    for k in range(n):
+        copy = list(base)
+        for place in r.sample(range(words), r.choice(changed)):
+            copy[place] = f"{k}x{place}" if r.random() < 0.7 else r.choice(("one", "two", "three"))
+        texts.append(" ".join(copy))
+    return texts
+
+
+def test_many_variations_of_one_text(spark):
+    texts = variations(300, 100, (1, 2, 3, 4, 5, 6, 8, 12), 5) + variations(100, 60, (4, 5), 6)
+    found = near_duplicate_groups(documents(spark, texts), 3, 85).collect()
+    assert {x.doc_id: x.component_id for x in found} == dict(enumerate(grouped(texts, 3, 85)))
+    assert 20 < len({x.component_id for x in found}) < 380
+
+
+def test_compares_few_pairs_of_a_large_group_without_links(spark, monkeypatch):
+    sizes = []
+
+    def counting(*args):
+        found = pairs_apart(*args)
+        sizes.append(found.count())
+        return found
+
+    monkeypatch.setattr("lendlens.llm.near_duplicates.pairs_apart", counting)
+    for n in (200, 400, 800):
+        near_duplicate_groups(documents(spark, variations(n, 100, (7, 8, 9), 3)), 3, 85).count()
+    assert sizes[2] < 4 * 800
