@@ -1,17 +1,20 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
 Exact patterns find the regular forms.  A character tagger, trained on labelled
-spans, finds further ways of writing them.  All these hold a digit or an @, so
-the tagger reads the text around each of those characters, in overlapping
-windows, and nothing else.
+spans, finds further ways of writing them.  No such form does without a digit,
+an @ or a spelled-out "at" before a domain.  The whole text is searched for
+these, and the tagger reads each place with all that belongs to it, however
+long, in overlapping windows.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +26,8 @@ from lendlens.llm.char_tagger import CharTagger
 
 KINDS = ("email", "ip", "card", "phone")
 #: Characters in a window of the tagger, and how far apart overlapping windows start.
-WINDOW, STEP = 64, 24
-#: Characters read before and after a digit or @.
+WINDOW, STEP = 64, 32
+#: Characters read before and after each place.
 AROUND = 28
 #: Labelled examples made for training.
 EXAMPLES = 3000
@@ -35,7 +38,17 @@ _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TELLING = re.compile(r"[0-9@]")
+#: A place worth reading: digits, or an "at" in any spelling with the domain after it.
+_TELLING = re.compile(
+    r"[0-9]++|@[\s)\]]{0,3}[\w-]*+(?:(?:\s?\.\s?|[\s(\[]{1,3}dot[\s)\]]{1,3})[\w-]++)*+"
+    r"|(?<=[\s(\[])at[\s)\]]{1,3}[\w-]++(?:(?:\.|[\s(\[]{1,3}dot[\s)\]]{1,3})[\w-]++)++",
+    re.IGNORECASE,
+)
+#: An address in any spelling; a tagged stretch is cut to it.
+_ADDRESS = re.compile(
+    r"[\w.%+-]+(?:[\s(\[]{0,3}@|[\s(\[]{1,3}at(?=[\s)\]])[\s)\]]{1,3}@?)[\s)\]]{0,3}[\w-]+(?:(?:\s?\.\s?|[\s(\[]{1,3}dot[\s)\]]{1,3})[\w-]+)+",
+    re.IGNORECASE,
+)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -63,7 +76,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def regular_spans(text: str) -> list[tuple[int, int, int]]:
     """Kind, start and end of each address and number in its regular form."""
     spans = [(0, *span) for span in _emails(text)]
-    if not _TELLING.search(text):
+    if not re.search("[0-9]", text):
         return spans
     spans += [(1, *x.span()) for x in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in x[0].split("."))]
     for x in _CARD.finditer(text):
@@ -94,7 +107,7 @@ def labelled_examples(n: int, seed: int) -> list[tuple[str, list[tuple[int, int,
     """Made-up texts with labelled spans: regular and irregular forms, and numbers that are neither."""
     random = np.random.Generator(np.random.PCG64(seed))
 
-    def pick(*choices: str) -> str:
+    def pick(*choices):
         return choices[random.integers(len(choices))]
 
     def digits(n: int) -> str:
@@ -106,8 +119,9 @@ def labelled_examples(n: int, seed: int) -> list[tuple[str, list[tuple[int, int,
 
     def email() -> str:
         name = word().strip(".,%éß").lower() + pick("", digits(2), "." + word().strip(".,%éß"))
-        at, dot = pick("@", "@", " @ ", "(@)", "[at]@"), pick(".", ".", " . ")
-        return name + at + word().strip(".,%éß").lower() + pick("", digits(1)) + dot + pick("com", "org", "net", "example.com")
+        at, dot = pick("@", "@", " @ ", "(@)", " at ", " at ", " (at) ", "[at]"), pick(".", ".", " . ", " dot ", " dot ")
+        domain = pick("-", "", dot).join(word().strip(".,%éß").lower() for _ in range(pick(1, 1, 1, 2, 5)))
+        return name + at + domain + pick("", digits(1)) + dot + pick("com", "org", "net", f"example{dot}com")
 
     def ip() -> str:
         return pick(".", ".", " . ", "[.]").join(str(random.integers(0, 256)) for _ in range(4))
@@ -168,33 +182,35 @@ def trained_tagger() -> CharTagger:
     return tagger
 
 
-def _windows(text: str) -> list[tuple[int, int]]:
-    """Stretches around digits and @, cut into overlapping windows."""
-    stretches: list[list[int]] = []
+def _stretches(text: str) -> list[tuple[int, int]]:
+    """The places worth reading with the text around them, up to the end of the words there."""
+    stretches: list[tuple[int, int]] = []
     for found in _TELLING.finditer(text):
         low, high = max(found.start() - AROUND, 0), min(found.end() + AROUND, len(text))
         if stretches and low <= stretches[-1][1]:
-            stretches[-1][1] = high
+            low = stretches.pop()[0]
         else:
-            stretches.append([low, high])
-    windows = []
-    for low, high in stretches:
-        last = max(high - WINDOW, low)
-        windows += [(start, min(start + WINDOW, high)) for start in [*range(low, last, STEP), last]]
-    return windows
-
-
-def _plausible(kind: int, value: str) -> bool:
-    """Whether a tagged value can be of its kind at all."""
-    digits = _digits(value)
+            end = stretches[-1][1] if stretches else 0
+            while low > end and not text[low - 1].isspace():
+                low -= 1
+        while high < len(text) and not text[high].isspace():
+            high += 1
+        stretches.append((low, high))
+    return stretches
+
+
+def _plausible(kind: int, value: str) -> tuple[int, int] | None:
+    """Where in a tagged stretch its value lies; none if it can't be of its kind at all."""
+    digits, whole = _digits(value), (0, len(value))
     if kind == 0:
-        return bool(re.search(r"\w\W*@\W*\w.*\.\W*\w", value))
+        found = _ADDRESS.search(value)
+        return found and found.span()
     if kind == 1:
         parts = re.findall("[0-9]+", value)
-        return len(parts) == 4 and all(len(part) < 4 and int(part) < 256 for part in parts)
+        return whole if len(parts) == 4 and all(len(part) < 4 and int(part) < 256 for part in parts) else None
     if kind == 2:
-        return 16 <= len(digits) <= 19 and passes_luhn(digits)
-    return 9 <= len(digits) <= 15 and not re.search("[A-Za-z]", value)
+        return whole if 16 <= len(digits) <= 19 and passes_luhn(digits) else None
+    return whole if 9 <= len(digits) <= 15 and not re.search("[A-Za-z]", value) else None
 
 
 def further_spans(texts: list[str], tagger: CharTagger) -> list[list[tuple[int, int, int]]]:
@@ -203,39 +219,54 @@ def further_spans(texts: list[str], tagger: CharTagger) -> list[list[tuple[int,
     Where windows overlap, the one in which a character lies farthest from an
     edge decides its tag; spans are then read off the whole text.
     """
-    places = [(k, *window) for k, text in enumerate(texts) for window in _windows(text)]
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-    for first in range(0, len(places), 4096):
-        # a text's windows stay together: go on to the end of the last text
-        last = min(first + 4096, len(places))
-        found_here = places[first:last]
-        x = np.zeros((WINDOW, len(found_here)), np.int8)
-        for n, (k, low, high) in enumerate(found_here):
-            x[: high - low, n] = _classes(texts[k][low:high])
-        tags = tagger.tag(x)
-        places[first:last] = [(*place, tags[:, n]) for n, place in enumerate(found_here)]
-    decided: dict[int, dict[int, tuple[int, int]]] = {}
-    for k, low, high, tags in places:
-        own = decided.setdefault(k, {})
-        for n, tag in enumerate(tags[: high - low].tolist()):
-            depth = min(n if low else WINDOW, high - low - 1 - n if high < len(texts[k]) else WINDOW)
-            if depth > own.get(low + n, (-1, 0))[0]:
-                own[low + n] = (depth, tag)
-    for k, own in decided.items():
-        kind, start, before = -1, 0, -2
-        for place, (_, tag) in [*sorted(own.items()), (len(texts[k]) + 1, (0, 0))]:
-            goes_on = tag and tag % 2 == 0 and (tag - 1) // 2 == kind and place == before + 1
-            if kind >= 0 and not goes_on:
-                value = texts[k][start : before + 1]
-                if _plausible(kind, value):
-                    found[k].append((kind, start, before + 1))
-                kind = -1
-            if tag and not goes_on:
-                kind, start = (tag - 1) // 2, place
-            before = place
+    places = [(k, *stretch) for k, text in enumerate(texts) for stretch in _stretches(text)]
+    while places:
+        own, n_windows = [], 0
+        while places and n_windows < 4096:
+            k, low, high = places.pop()
+            last = max(high - low - WINDOW, 0)
+            own.append((k, low, high, [*range(0, last, STEP), last]))
+            n_windows += len(own[-1][3])
+        x = np.zeros((WINDOW, n_windows), np.int8)
+        first = 0
+        for k, low, high, starts in own:
+            classes = np.pad(_classes(texts[k][low:high]), (0, WINDOW))
+            x[:, first : first + len(starts)] = classes[np.arange(WINDOW)[:, None] + starts]
+            first += len(starts)
+        tags, first = np.hstack([tagger.tag(x[:, k : k + 4096]) for k in range(0, n_windows, 4096)]), 0
+        for k, low, high, starts in own:
+            depths, decided = np.full(high - low + WINDOW, -1), np.zeros(high - low + WINDOW, np.int8)
+            for start in starts:
+                # An end of the stretch is no edge: there is nothing more to read behind it.
+                before = np.arange(WINDOW) + (WINDOW if start == 0 else 0)
+                after = np.arange(WINDOW)[::-1] + (WINDOW if start == starts[-1] else 0)
+                depth, here = np.minimum(before, after), slice(start, start + WINDOW)
+                decided[here] = np.where(depth > depths[here], tags[:, first], decided[here])
+                depths[here] = np.maximum(depth, depths[here])
+                first += 1
+            for kind, start, end in _spans(decided[: high - low]):
+                if value := _plausible(kind, texts[k][low + start : low + end]):
+                    found[k].append((kind, low + start + value[0], low + start + value[1]))
     return found
 
 
+def _spans(tags: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Kind, start and end of each run of tags of one kind; a start tag opens a new one."""
+    kinds = (tags.astype(int) - 1) // 2
+    opens = np.flatnonzero((tags > 0) & ((tags % 2 == 1) | (np.diff(kinds, prepend=-1) != 0)))
+    closes = np.flatnonzero(np.diff(kinds, append=-1) != 0) + 1
+    for start, following in zip(opens, [*opens[1:], len(tags)]):
+        yield int(kinds[start]), int(start), int(min(closes[np.searchsorted(closes, start, "right")], following))
+
+
+def without_overlaps(spans: list[tuple[int, int, int]], taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The ``spans`` that share no character with one of those ``taken``."""
+    taken = sorted((start, end) for _, start, end in taken)
+    starts, ends = [start for start, _ in taken], list(accumulate((end for _, end in taken), max, initial=-1))
+    return [span for span in spans if ends[bisect_left(starts, span[2])] <= span[1]]
+
+
 REPORT = pa.schema(
     [("doc_id", pa.int64())] + [(f"n_{kind}", pa.int64()) for kind in KINDS] + [("base_sha256", pa.string()), ("spans", pa.string())]
 )
@@ -261,7 +292,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             rows = []
             for doc_id, text, more in zip(batch.column(0).to_pylist(), texts, further_spans(texts, tagger)):
                 spans = regular_spans(text)
-                more = [x for x in more if not any(start < x[2] and x[1] < end for _, start, end in spans)]
+                more = without_overlaps(more, spans)
                 counts = [sum(span[0] == k for span in spans) for k in range(len(KINDS))]
                 digest = hashlib.sha256(listed(spans).encode()).hexdigest()
                 rows.append(dict(zip(REPORT.names, (doc_id, *counts, digest, listed(spans + more)))))
