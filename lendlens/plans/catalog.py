@@ -67,6 +67,13 @@ JOBS = {
     "loan_facts_stream": streams.loan_facts_stream,
     "late_by_pages_stream": streams.late_by_pages_stream,
     "late_by_library_stream": streams.late_by_library_stream,
+    "late_by_checkout_hour": reports.late_by_checkout_hour,
+    "peak_copies_out": reports.peak_copies_out,
+    "page_based_loan_limits": reports.page_based_loan_limits,
+    "return_partner_branches": reports.return_partner_branches,
+    "late_factor_strength": reports.late_factor_strength,
+    "late_model_backtest": models.late_model_backtest,
+    "tidy_book_categories": preparation.tidy_book_categories,
     "late_return_study": full_study.late_return_study,
     "late_by_weekday": reports.late_by_weekday,
     "late_by_price_band": reports.late_by_price_band,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lendlens.operators import dimensions as dims
 from lendlens.operators import facts as facts_ops
 from lendlens.operators import profiling
+from lendlens.operators.categories import tidy_categories
 from lendlens.plans.study import LoanStudy
 from lendlens.sources.csv_exports import read_csv_export, write_csv_export
 from lendlens.sources.exports import (
@@ -136,3 +137,9 @@ def open_overdue_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans still out more than 28 days at the run date."""
     study = LoanStudy(spark, tables_dir)
     return profiling.open_overdue_loans(study.tables["checkouts"], study.cfg.as_of, study.cfg.late_after_days)
+
+
+def tidy_book_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The written table of books and their categories, each under its most frequent spelling."""
+    study = LoanStudy(spark, tables_dir)
+    return study.written("book_categories", lambda: tidy_categories(study.tables["books"]))

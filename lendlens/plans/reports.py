@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from lendlens.config import StudyConfig
 from lendlens.functions.cleaning import zip5
-from lendlens.operators import rates
+from lendlens.operators import circulation, rates
 from lendlens.plans.study import LoanStudy
+from lendlens.sources.exports import read_scans
 
 
 def _facts(spark: SparkSession, tables_dir: str, cfg: StudyConfig | None = None) -> DataFrame:
@@ -165,3 +166,29 @@ def _facts_with_zip5(study: LoanStudy) -> DataFrame:
         .join(books, "book_id")
         .join(custs, "customer_id")
     )
+
+
+def late_by_checkout_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Are loans begun at certain hours late more often?  Late share per hour of the desk scans."""
+    return circulation.late_by_checkout_hour(_facts(spark, tables_dir), read_scans(spark, tables_dir))
+
+
+def peak_copies_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many copies of a book a branch needs: the most it had out at once."""
+    return circulation.peak_copies_out(_facts(spark, tables_dir))
+
+
+def page_based_loan_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loan limit that makes longer books late no more often than the shortest ones are today."""
+    return circulation.loan_limits(_facts(spark, tables_dir))
+
+
+def return_partner_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branches whose books are borrowed by people who live next to another branch."""
+    study = LoanStudy(spark, tables_dir)
+    return circulation.return_partners(_facts_with_zip5(study), study.tables["libraries"])
+
+
+def late_factor_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which attributes of book, borrower and branch matter for late returns, and how much."""
+    return circulation.factor_strength(_facts(spark, tables_dir))

@@ -59,6 +59,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return normalize(name, read_raw(spark, tables_dir, name))
 
 
+def read_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log of desk scans, which adds the time of day to checkouts, normalized."""
+    scans, columns = read_raw(spark, tables_dir, "checkout_times"), ("id", "patron_id", "library_id", "scanned_at")
+    return scans.select(*[normalize_text(F.col(c).cast("string")).alias(c) for c in columns])
+
+
 def read_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """All four exports, normalized, keyed by table name."""
     return {name: read_table(spark, tables_dir, name) for name in TABLE_NAMES}

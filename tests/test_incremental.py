@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from lendlens.config import StudyConfig
 from lendlens.operators.facts import LOAN_FACT_COLUMNS, loan_facts
 from lendlens.operators.merge import _versions, create_table, merge_table
-from lendlens.plans.full_study import STUDY_OUTPUTS, resumable_study, run_study
+from lendlens.plans.full_study import STUDY_OUTPUTS, current_output, refresh_study, resumable_study, run_study
 from lendlens.plans.study import LoanStudy
 from lendlens.sources.exports import table_path
 from lendlens.streaming import loans as streaming
 from lendlens.workspace import new_run_dir
+from tests.compare import assert_same
 from tests.conftest import data_dir
 
 
@@ -122,6 +123,31 @@ def test_study_sees_changed_exports_and_keeps_its_date(spark):
     assert LoanStudy(spark, folder, cfg).facts().count() == changed["loan_facts"]
 
 
+def test_refreshed_study_shows_only_the_current_exports(spark):
+    exports, place, fresh = (new_run_dir(spark, "test_refresh") for _ in range(3))
+    cfg = StudyConfig(as_of=dt.date(2020, 1, 1))
+    copy_tables(spark, exports, 5)
+    refresh_study(spark, exports, place, cfg)
+    before = {name: current_output(spark, place, name) for name in STUDY_OUTPUTS}
+
+    # Unchanged exports rewrite nothing, also on a later day.
+    refresh_study(spark, exports, place, cfg.with_(as_of=dt.date(2018, 2, 1)))
+    assert before == {name: current_output(spark, place, name) for name in STUDY_OUTPUTS}
+
+    more = spark.read.parquet(table_path(data_dir("sf0.001"), "checkouts"))
+    more.write.mode("append").parquet(table_path(exports, "checkouts"))
+    # A refresh that stopped while it wrote: its version isn't complete and doesn't count.
+    more.limit(1).write.parquet(f"{place}/late_by_pages/00000002-stopped")
+    os.remove(f"{place}/late_by_pages/00000002-stopped/_SUCCESS")
+    assert current_output(spark, place, "late_by_pages") == before["late_by_pages"]
+    refresh_study(spark, exports, place, cfg)
+    refresh_study(spark, exports, fresh, cfg)
+    for name in STUDY_OUTPUTS:
+        now = current_output(spark, place, name)
+        assert now != before[name]
+        assert_same(spark.read.parquet(now), [tuple(x) for x in spark.read.parquet(current_output(spark, fresh, name)).collect()])
+
+
 def test_merge_sees_moved_values_and_a_later_date(spark):
     tables = LoanStudy(spark, data_dir("sf0.001")).tables
     early, late = StudyConfig(as_of=dt.date(2018, 3, 1)), StudyConfig(as_of=dt.date(2018, 6, 1))
