@@ -1,14 +1,14 @@
 """Chat conversations as training text, assembled column by column.
 
 A turn becomes ``<s>[INST:role]`` + text + ``[/INST]</s>`` and a line feed.  A
-backslash follows every ``<``, ``[`` and backslash inside roles and texts, so
+backslash follows every ``<``, ``[`` and backslash inside roles and texts (in
+roles every ``]`` too), so
 no control string can arise there, and taking it out again restores them.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 OPEN, ROLE_END, CLOSE = b"<s>[INST:", b"]\n", b"[/INST]</s>\n"
-_ESCAPED = np.zeros(256, bool)
-_ESCAPED[list(b"<[\\")] = True
-_TURN = re.compile(r"<s>\[INST:((?:[^<\[\\]|[<\[\\]\\)*?)\]\n((?:[^<\[\\]|[<\[\\]\\)*)\[/INST\]</s>\n", re.DOTALL)
+#: Characters that a backslash follows in texts, and in roles, which end at a bracket.
+IN_TEXT, IN_ROLE = "<[\\", "<[]\\"
+#: Longer texts are copied on their own.
+LONG = 1 << 16
 
 
 def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -31,22 +32,17 @@ def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], np.diff(offsets)
 
 
-def _escaped(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _escaped(column: pa.Array, escaped: str) -> tuple[np.ndarray, np.ndarray]:
     data, sizes = _bytes_of(column)
-    marks = _ESCAPED[data]
-    shift = np.cumsum(marks) - marks
-    out = np.full(len(data) + int(marks.sum()), ord("\\"), np.uint8)
-    out[np.arange(len(data)) + shift] = data
-    ends = np.cumsum(sizes)
-    before = np.concatenate([[0], np.cumsum(marks)])
-    return out, sizes + before[ends] - before[ends - sizes]
+    marks, ends = np.flatnonzero(np.isin(data, np.frombuffer(escaped.encode(), np.uint8))), np.cumsum(sizes)
+    return np.insert(data, marks + 1, ord("\\")), sizes + np.searchsorted(marks, ends) - np.searchsorted(marks, ends - sizes)
 
 
 def assemble(roles: pa.Array, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Formatted turns in one buffer, and where each one's text starts and ends in it, in bytes."""
     n = len(roles)
     fixed = [np.frombuffer(x, np.uint8) for x in (OPEN, ROLE_END, CLOSE)]
-    (role, role_sizes), (text, text_sizes) = _escaped(roles), _escaped(texts)
+    (role, role_sizes), (text, text_sizes) = _escaped(roles, IN_ROLE), _escaped(texts, IN_TEXT)
     segments = [
         (np.tile(fixed[0], n), np.full(n, len(OPEN))),
         (role, role_sizes),
@@ -59,8 +55,12 @@ def assemble(roles: pa.Array, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np
     starts = ends - sizes
     out = np.empty(int(ends[-1, -1]) if n else 0, np.uint8)
     for k, (data, own) in enumerate(segments):
-        first = np.cumsum(own) - own
-        out[np.arange(len(data)) + np.repeat(starts[:, k] - first, own)] = data
+        first, to = np.cumsum(own) - own, starts[:, k]
+        for row in np.flatnonzero(own > LONG):
+            out[to[row] : to[row] + own[row]] = data[first[row] : first[row] + own[row]]
+        short = np.where(own > LONG, 0, own)
+        place = np.arange(short.sum()) - np.repeat(np.cumsum(short) - short, short)
+        out[place + np.repeat(to, short)] = data[place + np.repeat(first, short)]
     offsets = np.concatenate([[0], ends[:, -1]]).astype(np.int64)
     column = pa.LargeStringArray.from_buffers(n, pa.py_buffer(offsets), pa.py_buffer(out))
     return column, starts[:, 3] - offsets[:-1], ends[:, 3] - offsets[:-1]
@@ -96,8 +96,18 @@ def format_turns(conversations: DataFrame) -> DataFrame:
     return rows.mapInArrow(task, "conv_id long, turn long, formatted string, loss_start long, loss_end long")
 
 
-def unescape(text: str) -> str:
-    return re.sub(r"([<\[\\])\\", r"\1", text)
+def parse(turn: str) -> tuple[str, str]:
+    """Role and text of a formatted turn, found by its control strings."""
+    role_end = turn.index(ROLE_END.decode(), len(OPEN))
+    if not (turn.startswith(OPEN.decode()) and turn.find(CLOSE.decode()) == len(turn) - len(CLOSE)):
+        raise ValueError("not one formatted turn")
+    return unescape(turn[len(OPEN) : role_end], IN_ROLE), unescape(turn[role_end + len(ROLE_END) : -len(CLOSE)])
+
+
+def unescape(text: str, escaped: str = IN_TEXT) -> str:
+    for c in escaped:  # the backslash last: only pairs of it are left then
+        text = text.replace(f"{c}\\", c)
+    return text
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -117,9 +127,9 @@ def read_back(formatted: DataFrame) -> DataFrame:
                 if own is None or own[0] != conv:
                     done += [own] if own else []
                     own = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                turn, loss = _TURN.fullmatch(text), unescape(text.encode()[start:end].decode())
+                loss = unescape(text.encode()[start:end].decode()) if end > start else ""
                 own[1] += 1
-                own[2].update(f"{unescape(turn[1])}\n{unescape(turn[2])}\n".encode())
+                own[2].update("".join(f"{part}\n" for part in parse(text)).encode())
                 own[3] += len(loss)
                 own[4].update(loss.encode())
                 own[5] += len(text)

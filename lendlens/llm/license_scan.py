@@ -89,32 +89,53 @@ def notices_in(text: str) -> list[tuple[int, int, str, int]]:
                 own[-1][0] = min(own[-1][0], low)
             else:
                 own.append([low, high])
-    found = []
-    for notice, own in windows.items():
-        shortest = len(notice) - len(notice) // LETTERS_PER_ERROR
-        while own:
-            low, high = own.pop()
-            # The best match of the window need not be the first: others may stand on both sides.
-            if high - low >= shortest and (match := patterns[notice].search(text, low, high)):
-                found.append((match.start(), match.end(), notice, sum(match.fuzzy_counts)))
-                own += [[low, match.start()], [match.end(), high]]
-    return sorted(found)
+    return sorted(x for notice, own in windows.items() for low, high in own for x in _matches(text, notice, low, high))
+
+
+def _matches(text: str, notice: str, low: int, high: int) -> Iterator[tuple[int, int, str, int]]:
+    """The finds of one notice between two places, read a few lengths of it at a time."""
+    pattern, errors = _search()[1][notice], len(notice) // LETTERS_PER_ERROR
+    shortest, longest = len(notice) - errors, len(notice) + errors
+    while high - low >= shortest:
+        end = min(low + 4 * longest, high)
+        match = pattern.search(text, low, end)
+        # A better match may overlap this one from the right; each further one has fewer errors.
+        while match and end < min(match.end() + longest, high):
+            end = min(match.end() + longest, high)
+            match = pattern.search(text, low, end)
+        if not match:
+            low = end if end == high else end - longest + 1
+            continue
+        # The best match need not be the first: others may stand before it.
+        yield from _matches(text, notice, low, match.start())
+        yield match.start(), match.end(), notice, sum(match.fuzzy_counts)
+        low = match.end()
+
+
+def _word_numbers(text: str | bytes, places: list[int]) -> dict[int, int]:
+    """The number of spaces before each of the places, counted in one pass."""
+    numbers, before, n = {}, 0, 0
+    for place in sorted(set(places)):
+        n += text.count(" " if isinstance(text, str) else b" ", before, place)
+        numbers[place], before = n, place
+    return numbers
 
 
 def scan_text(text: str) -> tuple[int, list[tuple[int, str]], list[tuple[int, int, str, int]]]:
     """Number of words, phrases with the word they start at, and notices by first and last word."""
     words = text.encode().translate(_AS_WORDS).split()
     joined = b" " + b" ".join(words) + b" "
-    phrases = []
+    found = []
     for phrase, label in PHRASES.items():
         wanted, place = f" {phrase} ".encode(), -1
         while (place := joined.find(wanted, place + 1)) >= 0:
-            phrases.append((joined.count(b" ", 0, place), label))
+            found.append((place, label))
+    numbers = _word_numbers(joined, [place for place, _ in found])
+    phrases = [(numbers[place], label) for place, label in found]
     plain = joined.decode()
-    notices = [
-        (plain.count(" ", 0, start + 1) - 1, plain.count(" ", 0, end) - 1, NOTICES[notice], errors)
-        for start, end, notice, errors in notices_in(plain)
-    ]
+    notices = notices_in(plain)
+    numbers = _word_numbers(plain, [place for start, end, *_ in notices for place in (start + 1, end)])
+    notices = [(numbers[start + 1] - 1, numbers[end] - 1, NOTICES[notice], errors) for start, end, notice, errors in notices]
     return len(words), sorted(phrases), notices
 
 

@@ -11,10 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendlens.llm.char_tagger import CharTagger
+from lendlens.llm.spans import without_overlaps
 
 KINDS = ("email", "ip", "card", "phone")
 #: Characters in a window of the tagger, and how far apart overlapping windows start.
@@ -260,13 +259,6 @@ def _spans(tags: np.ndarray) -> Iterator[tuple[int, int, int]]:
         yield int(kinds[start]), int(start), int(min(closes[np.searchsorted(closes, start, "right")], following))
 
 
-def without_overlaps(spans: list[tuple[int, int, int]], taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """The ``spans`` that share no character with one of those ``taken``."""
-    taken = sorted((start, end) for _, start, end in taken)
-    starts, ends = [start for start, _ in taken], list(accumulate((end for _, end in taken), max, initial=-1))
-    return [span for span in spans if ends[bisect_left(starts, span[2])] <= span[1]]
-
-
 REPORT = pa.schema(
     [("doc_id", pa.int64())] + [(f"n_{kind}", pa.int64()) for kind in KINDS] + [("base_sha256", pa.string()), ("spans", pa.string())]
 )

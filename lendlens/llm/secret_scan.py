@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendlens.llm.components import written
+from lendlens.llm.spans import without_overlaps
 
 #: A value that so many owners have is an example.
 EXAMPLE_OWNERS = 3
@@ -38,7 +39,7 @@ _SPAN = pa.struct(
     [("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("value", pa.int64()), ("digest", pa.string())]
 )
 FOUND = pa.schema(
-    [("doc_id", pa.int64()), ("text_key", pa.int64()), ("repository", pa.string()), ("owner", pa.string())]
+    [("doc_id", pa.int64()), ("text_key", pa.string()), ("repository", pa.string()), ("owner", pa.string())]
     + [("spans", pa.list_(_SPAN))]
 )
 
@@ -48,11 +49,9 @@ def candidates(text: str) -> list[dict]:
     found = [(x.start(), 0, x.end(), x.start(1)) for x in _ASSIGN.finditer(text) if len(x[1]) >= 6]
     found += [(x.start(), 1, x.end(), x.start()) for x in _ACCESS.finditer(text) if len(x[0]) >= 20]
     found += [(x.start(), 2, x.end(), x.start()) for x in _HEX.finditer(text)]
-    taken = [(start, end) for start, _, end, _ in found]
-    for x in _OPAQUE.finditer(text):
-        mixed = all(re.search(kind, x[0]) for kind in ("[a-z]", "[A-Z]", "[0-9]"))
-        if mixed and not any(start < x.end() and x.start() < end for start, end in taken):
-            found.append((x.start(), 3, x.end(), x.start()))
+    keys = (x for x in _OPAQUE.finditer(text) if all(re.search(kind, x[0]) for kind in ("[a-z]", "[A-Z]", "[0-9]")))
+    opaque = without_overlaps([(3, *x.span()) for x in keys], [(kind, start, end) for start, kind, end, _ in found])
+    found += [(start, kind, end, start) for kind, start, end in opaque]
     return [
         {"start": a, "kind": kind, "end": b, "value": v, "digest": hashlib.sha256(text[v:b].encode()).hexdigest()}
         for a, kind, b, v in sorted(found)
@@ -70,7 +69,7 @@ def find_candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     place = [F.col(f"`{name}`").cast("string") for name in (repository, owner)]
-    columns = [F.col("doc_id").cast("long"), F.xxhash64(text), *place, text]
+    columns = [F.col("doc_id").cast("long"), F.md5(text), *place, text]
     rows = docs.select(*(column.alias(name) for column, name in zip(columns, [*FOUND.names[:4], "text"])))
     return rows.mapInArrow(task, from_arrow_schema(FOUND))
 
@@ -78,16 +77,16 @@ def find_candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
 def judged_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
     """``find_candidates`` with ``live`` on each span: whether few owners have its value.
 
-    Owners are counted from one row per value, repository and owner, so a
-    value that a third of the corpus holds is summed up before it is shuffled.
-    A value without an owner is nobody's example and looks live.
+    Owners are counted from one row per value and owner, so a value that a
+    third of the corpus holds is summed up before it is shuffled.  A repository
+    of unknown owner counts as one of its own.
     """
     found = find_candidates(docs, repository, owner).withColumn("row", F.monotonically_increasing_id())
     found = written(found, "secret-candidates")
     spans = found.where(F.size("spans") > 0).withColumn("span", F.explode("spans")).withColumn("digest", F.col("span.digest"))
-    held = spans.select("digest", "repository", "owner").distinct()
-    held = held.groupBy("digest", "owner").agg(F.count("*").alias("repositories")).groupBy("digest")
-    held = held.agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
+    holder = F.struct(F.isnull("owner").alias("unknown"), F.coalesce("owner", "repository").alias("name"))
+    held = spans.select("digest", holder.alias("holder")).where("holder.name is not null").distinct()
+    held = held.groupBy("digest").agg(F.count("*").alias("owners"))
     examples = held.where(F.col("owners") >= EXAMPLE_OWNERS)
 
     spans = spans.join(examples, "digest", "left")
@@ -136,8 +135,9 @@ def mask_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     live = judged_secrets(docs, repository, owner).select(
         "text_key", F.filter("spans", lambda x: x["live"]).alias("live_spans")
     )
-    live = live.where(F.size("live_spans") > 0).dropDuplicates(["text_key"])
-    text = F.col("text")
+    # Written first, so that Spark knows how few they are and need not move the texts to them.
+    live = written(live.where(F.size("live_spans") > 0).dropDuplicates(["text_key"]), "live-secrets")
+    text = F.col("row.text")
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("place"))
 
     def masked(sofar: Column, span: Column) -> Column:
@@ -147,5 +147,7 @@ def mask_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
         )
 
     whole = F.aggregate("live_spans", start, masked, lambda end: F.concat(end["text"], F.substr(text, end["place"] + 1)))
-    rows = docs.join(live, F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("text_key"), "left")
-    return rows.withColumn("text", F.when(F.isnull("live_spans"), text).otherwise(whole)).select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    rows = rows.join(live, F.md5(F.coalesce(text.cast("string"), F.lit(""))) == F.col("text_key"), "left")
+    changed = F.when(F.isnull("live_spans"), text).otherwise(whole).alias("text")
+    return rows.select(*(changed if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))

@@ -4,7 +4,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from lendlens.llm.personal_data import find_personal_data, further_spans, labelled_examples, trained_tagger, without_overlaps
+from lendlens.llm.personal_data import find_personal_data, further_spans, labelled_examples, trained_tagger
+from lendlens.llm.spans import without_overlaps
 from lendlens.llm.toxicity import toxicity_scores
 from tests.llm.rows import ODD, documents, prose
 

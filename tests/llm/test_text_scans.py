@@ -1,11 +1,12 @@
 import hashlib
+import time
 from itertools import combinations, product
 
 import numpy as np
 
 from lendlens.llm.decontamination import Passages, benchmark_overlaps, drop_contaminated, largest_overlap
 from lendlens.llm.license_scan import scan_licenses, scan_text
-from lendlens.llm.secret_scan import MASK, mask_secrets, scan_secrets
+from lendlens.llm.secret_scan import MASK, candidates, mask_secrets, scan_secrets
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -86,3 +87,31 @@ def test_secrets_by_owner(spark):
     masked = {x.doc_id: x.text for x in mask_secrets(docs).collect()}
     assert masked == dict(enumerate(texts)) | {4: f"Password: {MASK}, é", len(texts) - 1: MASK}
     assert scan_secrets(docs.limit(0)).count() == 0
+
+
+def test_masking_keeps_columns_whatever_their_names(spark):
+    # Credentials made up for the test.
+    rows = [(1, "token = abcdef123456", "s", 5, "x"), (2, None, "s", 6, "y"), (3, "token = abcdef123456", "s", 7, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, text_key int, live_spans string")
+    assert [tuple(x) for x in mask_secrets(docs).orderBy("doc_id").collect()] == [(k, text and f"token = {MASK}", *rest) for k, text, *rest in rows]
+
+
+def test_repositories_of_unknown_owner_count(spark):
+    docs = spark.createDataFrame([(k, "token = abcdef123456", None) for k in range(3)], "doc_id long, text string, source string")
+    assert {x.n_live for x in scan_secrets(docs).collect()} == {0}
+    assert {x.n_live for x in scan_secrets(docs.limit(2)).collect()} == {1}
+
+
+def seconds(task, text):
+    start = time.process_time()
+    task(text)
+    return time.process_time() - start
+
+
+def test_time_grows_in_step_with_the_text():
+    # Typing errors and credentials made up for the test.
+    for task, part in ((scan_text, "relesed under the mit license and mit license "), (candidates, "token = abcdef123456, " + "aB3" * 12 + " ")):
+        task(part)
+        assert seconds(task, part * 2000) < 3.5 * seconds(task, part * 1000) + 0.3
+    n = 1000
+    assert len(scan_text("relesed under the mit license " * n)[2]) == n
