@@ -55,6 +55,8 @@ def pieces(text: str) -> list[str]:
 
 #: Pieces whose encoding a Python worker remembers.
 REMEMBERED = 400_000
+#: Longer pieces are seldom seen again, and would fill the memory.
+SHORT_PIECE = 64
 
 
 def _byte_letters() -> dict[str, int]:
@@ -135,7 +137,7 @@ class _Encoded(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = np.array(self.merge(piece.encode()), np.int32).tobytes()
-        if len(self) < REMEMBERED:
+        if len(self) < REMEMBERED and len(piece) <= SHORT_PIECE:
             self[piece] = ids
         return ids
 

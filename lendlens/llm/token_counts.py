@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlens.llm.byte_bpe import PIECES, REMEMBERED, ByteBpe, loaded, pieces, read_tokenizer
+from lendlens.llm.byte_bpe import PIECES, REMEMBERED, SHORT_PIECE, ByteBpe, loaded, pieces, read_tokenizer
 
 
 def whole_tokens(bpe: ByteBpe) -> list[str]:
@@ -34,7 +34,7 @@ class _Counts(dict):
 
     def __missing__(self, piece: str) -> int:
         count = len(self.merge(piece.encode()))
-        if len(self) < REMEMBERED:
+        if len(self) < REMEMBERED and len(piece) <= SHORT_PIECE:
             self[piece] = count
         return count
 
