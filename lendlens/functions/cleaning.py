@@ -94,9 +94,12 @@ def is_plain_decimal(c: ColumnOrName) -> Column:
 
 
 def parse_decimal(c: ColumnOrName) -> Column:
-    """The number spelled by a plain decimal literal, else null (``$12``, ``12,99``, ``NaN``)."""
-    c = _col(c)
-    return F.when(is_plain_decimal(c), c.try_cast("double"))
+    """The number spelled by a plain decimal literal, else null (``$12``, ``12,99``, ``NaN``).
+
+    A number too large for a double is none either; as infinity it would spoil every mean.
+    """
+    number = _col(c).try_cast("double")
+    return F.when(is_plain_decimal(c) & (F.abs(number) < float("inf")), number)
 
 
 def parse_leading_date(c: ColumnOrName) -> Column:

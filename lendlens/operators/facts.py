@@ -138,17 +138,17 @@ def orphan_checkouts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per key kind: checkout rows with a null key, with an unmatched key, and distinct unmatched keys."""
     flagged = with_key_matches(tables["checkouts"], tables)
     kinds = (("library", "library_id", "has_library"), ("book", "id", "has_book"), ("customer", "patron_id", "has_customer"))
-    aggs = []
-    for kind, key, flag in kinds:
-        unmatched = F.col(key).isNotNull() & ~F.col(flag)
-        aggs += [
-            F.count_if(F.col(key).isNull()).alias(f"{kind}_null"),
-            F.count_if(unmatched).alias(f"{kind}_unmatched"),
-            F.count_distinct(F.when(unmatched, F.col(key))).alias(f"{kind}_keys"),
-        ]
-    wide = flagged.agg(*aggs)
-    stack = ", ".join(f"'{k}', {k}_null, {k}_unmatched, {k}_keys" for k, _, _ in kinds)
-    return wide.selectExpr(f"stack(3, {stack}) as (key_kind, null_rows, unmatched_rows, unmatched_keys)")
+    # Counted per key first, so that distinct keys need no copy of every checkout.
+    keys = F.array(*[F.struct(F.lit(kind).alias("key_kind"), F.col(key).alias("key"), F.col(flag).alias("found")) for kind, key, flag in kinds])
+    keys = flagged.select(F.inline(keys)).where("not found").groupBy("key_kind", "key").agg(F.count("*").alias("n"))
+    unmatched = F.col("key").isNotNull()
+    counts = keys.groupBy("key_kind").agg(
+        F.sum(F.when(~unmatched, F.col("n"))).alias("null_rows"),
+        F.sum(F.when(unmatched, F.col("n"))).alias("unmatched_rows"),
+        F.count("key").alias("unmatched_keys"),
+    )
+    named = flagged.sparkSession.createDataFrame([(kind,) for kind, *_ in kinds], "key_kind string")
+    return named.join(counts, "key_kind", "left").na.fill(0)
 
 
 def duplicate_dimension_keys(raw: Mapping[str, DataFrame]) -> DataFrame:

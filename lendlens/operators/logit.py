@@ -17,6 +17,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -207,7 +209,9 @@ def fit_logit_glm(
             values = [model.intercept, *model.coefficients.toArray().tolist()]
             if iters < max_iter and all(math.isfinite(v) for v in values):
                 coefs = values
-        except Exception:
-            pass
+        except (IllegalArgumentException, Py4JJavaError) as failure:
+            # Weights that vanish or a singular matrix mean that there is no finite maximum.
+            if isinstance(failure, Py4JJavaError) and "SingularMatrixException" not in str(failure):
+                raise
     names = ["intercept", *terms]
     return spark.createDataFrame(list(zip(names, coefs)), "term string, coefficient double")

@@ -18,7 +18,7 @@ from lendlens.functions.cleaning import (
     birth_year,
     has_digit,
     is_blank_or_na,
-    is_plain_decimal,
+    parse_decimal,
     parse_leading_date,
     strip_brackets,
 )
@@ -131,7 +131,10 @@ def _melt(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def raw_column_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Per raw column: rows, nulls, blank or ``NA`` markers, distinct values and longest value."""
+    """Per raw column: rows, nulls, blank or ``NA`` markers, distinct values and longest value.
+
+    The columns of an empty table have no rows, and no longest value.
+    """
     parts = []
     for name, df in raw.items():
         melted = _melt(df, list(df.columns))
@@ -157,13 +160,16 @@ def raw_column_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    columns = [(name, column) for name, df in raw.items() for column in df.columns]
+    columns = out.sparkSession.createDataFrame(columns, "table_name string, column_name string")
+    counts = ["rows", "nulls", "blank_or_na", "distinct_values"]
+    return columns.join(out, ["table_name", "column_name"], "left").na.fill(0, counts)
 
 
 # Parsed columns and the rule a present value must pass.
 PARSE_RULES = (
-    ("books", "price", is_plain_decimal),
-    ("books", "pages", is_plain_decimal),
+    ("books", "price", lambda c: parse_decimal(c).isNotNull()),
+    ("books", "pages", lambda c: parse_decimal(c).isNotNull()),
     ("books", "publishedDate", lambda c: parse_leading_date(c).isNotNull()),
     ("checkouts", "date_checkout", lambda c: parse_leading_date(c).isNotNull()),
     ("checkouts", "date_returned", lambda c: parse_leading_date(c).isNotNull()),

@@ -123,7 +123,7 @@ def evaluate(counts: DataFrame, by: list[str], convention: str = "study") -> dic
         *by, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("tp", "fp", "fn", "tn")]
     )
     table = ev.metrics(conf, convention).join(best.select(*by, "best_threshold"), by, "left")
-    return {"roc": roc, "auc": ev.auc(roc, by), "best": best, "confusion": conf, "metrics": table}
+    return {"roc": roc, "auc": models.join(ev.auc(roc, by), by, "left"), "best": best, "confusion": conf, "metrics": table}
 
 
 def _models(spark: SparkSession, tables_dir: str, test_fraction: float | None = None) -> ModelStudy:

@@ -58,8 +58,8 @@ def read_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
         parts.append(
             tally.agg(
                 F.lit(name).alias("table_name"),
-                F.sum("r").cast("bigint").alias("rows"),
-                F.sum("m").cast("bigint").alias("mismatched"),
+                F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("rows"),
+                F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("mismatched"),
             )
         )
     out = parts[0]

@@ -8,7 +8,6 @@ job never overwrites or removes anything it did not create itself.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,31 +63,18 @@ def stable_dir(spark: SparkSession, job: str, *parts: str) -> str:
     return f"{shared_dir(spark)}/{_PKG}/{job}/{digest}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path`` when it is a local folder."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path or path.startswith("hdfs:") or path.startswith("s3"):
-        return None
-    return path
+def _place(spark: SparkSession, path: str) -> tuple:
+    """The store that holds ``path``, any that Spark reads, and the path in it.
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, through Hadoop's file system so any store works."""
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
-    except Exception:
-        lp = local_path(path)
-        return lp is not None and os.path.exists(lp)
+    Errors of the store are let through: a table that can't be seen isn't a missing one.
+    """
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
 def files_under(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """Path, size and modification time of each file at or below ``path``, in any store Spark reads."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Path, size and modification time of each file at or below ``path``."""
+    store, place = _place(spark, path)
     found, files = [], store.listFiles(place, True) if store.exists(place) else None
     while files is not None and files.hasNext():
         file = files.next()
@@ -97,36 +83,22 @@ def files_under(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).getFileStatus(p).isDirectory()
-    except Exception:
-        lp = local_path(path)
-        return lp is not None and os.path.isdir(lp)
+    store, place = _place(spark, path)
+    return store.exists(place) and store.getFileStatus(place).isDirectory()
 
 
 def table_done(spark: SparkSession, path: str) -> bool:
     """True when a table at ``path`` was written completely (Spark's success marker)."""
-    return path_exists(spark, f"{path}/_SUCCESS")
+    store, place = _place(spark, f"{path}/_SUCCESS")
+    return store.exists(place)
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
-            return []
-        return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
-    except Exception:
-        lp = local_path(path)
-        if lp is None or not os.path.isdir(lp):
-            return []
-        return sorted(d for d in os.listdir(lp) if os.path.isdir(os.path.join(lp, d)))
+    store, place = _place(spark, path)
+    if not store.exists(place):
+        return []
+    return sorted(x.getPath().getName() for x in store.listStatus(place) if x.isDirectory())
 
 
 def completed_attempt(spark: SparkSession, base: str) -> str | None:
