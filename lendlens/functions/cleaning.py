@@ -20,6 +20,9 @@ ColumnOrName = Column | str
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A leading year-month-day with hyphens; anything after it is ignored.
 LEADING_YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+# Other ways in which dates were entered, year first or last, without the century.
+ENTERED_YMD = r"(?s)^[0-9]{2}([0-9]{2})([-/])([0-9]{1,2})\2([0-9]{1,2}).*"
+ENTERED_MDY = r"(?s)^([0-9]{1,2})/([0-9]{1,2})/[0-9]{2}([0-9]{2}).*"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -112,6 +115,16 @@ def parse_leading_date(c: ColumnOrName) -> Column:
     return F.regexp_extract(_col(c), LEADING_YMD, 0).try_cast("date")
 
 
+def parse_entered_date(c: ColumnOrName) -> Column:
+    """The date of a leading ``Y-M-D``, ``Y/M/D`` or ``M/D/Y``, always in this century.
+
+    ``1818-03-05`` and ``3/5/2118`` are both 5 March 2018, as a mistyped century
+    is the likeliest error.
+    """
+    year_first = F.regexp_replace(_col(c), ENTERED_YMD, "20$1-$3-$4")
+    return parse_leading_date(F.regexp_replace(year_first, ENTERED_MDY, "20$3-$1-$2"))
+
+
 def has_leading_date(c: ColumnOrName) -> Column:
     return parse_leading_date(c).isNotNull()
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlens.config import StudyConfig
-from lendlens.functions.cleaning import normalize_text, parse_leading_date
+from lendlens.functions.cleaning import normalize_text, parse_entered_date, parse_leading_date
 from lendlens.operators.dimensions import (
     checkout_dates,
     clean_books,
@@ -72,6 +72,26 @@ def loan_facts(
     return joined.select(*LOAN_FACT_COLUMNS, *carry)
 
 
+def recovered_loan_facts(tables: Mapping[str, DataFrame], cfg: StudyConfig | None = None) -> DataFrame:
+    """Loan facts of the checkouts that fail the date checks only for how their dates were written.
+
+    Their dates are read anew, in any usual order and in this century, and must
+    then pass all checks.  Missing dates stay missing.
+    """
+    cfg = cfg or StudyConfig()
+    written = ("written_checkout", "written_return")
+    checkouts = tables["checkouts"].withColumns({written[0]: F.col("date_checkout"), written[1]: F.col("date_returned")})
+    failed = checkout_dates(checkouts, cfg, written).where(~F.col("valid"))
+    again = failed.select(
+        F.col("book_id").alias("id"),
+        F.col("customer_id").alias("patron_id"),
+        "library_id",
+        parse_entered_date(written[0]).cast("string").alias("date_checkout"),
+        parse_entered_date(written[1]).cast("string").alias("date_returned"),
+    )
+    return loan_facts({**tables, "checkouts": again}, cfg)
+
+
 def _distinct_ids(df: DataFrame, flag: str) -> DataFrame:
     return df.select(F.col("id").alias(f"{flag}_key")).where(F.col(f"{flag}_key").isNotNull()).distinct().withColumn(flag, F.lit(True))
 

@@ -83,4 +83,8 @@ JOBS = {
     "overdue_days_distribution": reports.overdue_days_distribution,
     "repeat_late_borrowers": reports.repeat_late_borrowers,
     "home_area_segment_models": models.home_area_segment_models,
+    "recovered_loan_facts": preparation.recovered_loan_facts,
+    "loan_history": reports.loan_history,
+    "loan_return_curves": reports.loan_return_curves,
+    "due_loan_risks": reports.due_loan_risks,
 }

@@ -98,6 +98,12 @@ def loan_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def recovered_loan_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans lost only to badly written dates, in the form of the loan facts; written beside them."""
+    study = LoanStudy(spark, tables_dir)
+    return study.written("recovered_loan_facts", lambda: facts_ops.recovered_loan_facts(study.tables, study.cfg))
+
+
 def orphan_checkouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts_ops.orphan_checkouts(LoanStudy(spark, tables_dir).tables)
 

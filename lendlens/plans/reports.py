@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendlens.config import StudyConfig
 from lendlens.functions.cleaning import zip5
-from lendlens.operators import circulation, rates
+from lendlens.operators import circulation, history, rates, return_curves
 from lendlens.plans.study import LoanStudy
 from lendlens.sources.exports import read_scans
 
@@ -192,3 +192,18 @@ def return_partner_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_factor_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which attributes of book, borrower and branch matter for late returns, and how much."""
     return circulation.factor_strength(_facts(spark, tables_dir))
+
+
+def loan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known about borrower and book when each loan began, the basis for predicting its return."""
+    return history.loan_history(_facts(spark, tables_dir))
+
+
+def loan_return_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long books of each length stay out, counting the loans still out."""
+    return return_curves.return_curves(return_curves.followed_loans(LoanStudy(spark, tables_dir).tables))
+
+
+def due_loan_risks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans still out and not overdue, with their risk of coming back late: whom to remind in time."""
+    return return_curves.due_loan_risks(return_curves.followed_loans(LoanStudy(spark, tables_dir).tables))
