@@ -87,4 +87,8 @@ JOBS = {
     "loan_history": reports.loan_history,
     "loan_return_curves": reports.loan_return_curves,
     "due_loan_risks": reports.due_loan_risks,
+    "group_book_editions": preparation.group_book_editions,
+    "publishable_loan_facts": preparation.publishable_loan_facts,
+    "digital_edition_picks": reports.digital_edition_picks,
+    "late_model_with_history": models.late_model_with_history,
 }

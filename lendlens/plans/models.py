@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.config import StudyConfig
-from lendlens.operators import backtest
+from lendlens.operators import backtest, history_model
 from lendlens.operators import evaluation as ev
 from lendlens.operators.joins import broadcast_if_small
 from lendlens.operators.logit import fit_logit_1d, fit_logit_glm, level_rates, predictor_counts, sigmoid
@@ -239,3 +239,8 @@ def late_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month by month, how well the pages model predicts when fitted only on outcomes known by then."""
     study = LoanStudy(spark, tables_dir)
     return backtest.late_model_backtest(study.facts(), study.cfg)
+
+
+def late_model_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much better late returns are predicted when earlier returns are known, not only the page count."""
+    return history_model.late_model_with_history(_models(spark, tables_dir).split())

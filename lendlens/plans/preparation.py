@@ -14,6 +14,8 @@ from lendlens.operators import dimensions as dims
 from lendlens.operators import facts as facts_ops
 from lendlens.operators import profiling
 from lendlens.operators.categories import tidy_categories
+from lendlens.operators.editions import book_editions
+from lendlens.operators.publication import publishable_loans
 from lendlens.plans.study import LoanStudy
 from lendlens.sources.csv_exports import read_csv_export, write_csv_export
 from lendlens.sources.exports import (
@@ -149,3 +151,15 @@ def tidy_book_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The written table of books and their categories, each under its most frequent spelling."""
     study = LoanStudy(spark, tables_dir)
     return study.written("book_categories", lambda: tidy_categories(study.tables["books"]))
+
+
+def group_book_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The written table of books and the work that each is an edition of."""
+    study = LoanStudy(spark, tables_dir)
+    return study.written("book_editions", lambda: book_editions(study.tables["books"]))
+
+
+def publishable_loan_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The written table of loans to publish, in which no card holder stands out."""
+    study = LoanStudy(spark, tables_dir)
+    return study.written("publishable_loan_facts", lambda: publishable_loans(study.facts()))

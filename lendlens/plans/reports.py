@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendlens.config import StudyConfig
 from lendlens.functions.cleaning import zip5
-from lendlens.operators import circulation, history, rates, return_curves
+from lendlens.operators import circulation, coverage, history, rates, return_curves
 from lendlens.plans.study import LoanStudy
 from lendlens.sources.exports import read_scans
 
@@ -207,3 +207,9 @@ def loan_return_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
 def due_loan_risks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans still out and not overdue, with their risk of coming back late: whom to remind in time."""
     return return_curves.due_loan_risks(return_curves.followed_loans(LoanStudy(spark, tables_dir).tables))
+
+
+def digital_edition_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The books to offer in digital form so that most students who return late find one of theirs."""
+    late_students = _facts(spark, tables_dir).where((F.col("customer_education") == "college") & F.col("late_return"))
+    return coverage.widest_reach(late_students)
