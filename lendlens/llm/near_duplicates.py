@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlens import workspace
-from lendlens.llm.components import components, written
 from lendlens.llm.word_hashes import WHITE_SPACE, mix, shingle_hashes, text_runs, word_hashes
+from lendlens.operators.components import components, written
 
 #: Shingles are dealt to this many places (a power of two) before permuting.
 PLACES = 1 << 20
