@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlens.operators.components import written
+
 #: Rows read from the head of the table to rank the rules.
 SAMPLE_ROWS = 500
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
@@ -122,15 +124,23 @@ def cascade(rules: list[Rule], text: Column) -> Column:
 
 
 def ranked(docs: DataFrame, rules: list[Rule]) -> list[Rule]:
-    """The rules by texts rejected per second on the head of ``docs``, highest first."""
-    rows = docs.select(F.col("text").cast("string")).limit(SAMPLE_ROWS).collect()
-    sample = docs.sparkSession.createDataFrame(rows, "text string")
+    """The rules by texts rejected per second on the head of ``docs``, highest first.
 
-    def worth(rule: Rule) -> float:
-        measured = sample.agg(F.count_if(~cascade([rule], F.col("text"))))
-        measured.first()  # the first run also compiles
+    What a job takes without any rule is no rule's cost.
+    """
+    sample = written(docs.select(F.col("text").cast("string")).limit(SAMPLE_ROWS), "quality-sample")
+
+    def measured(rules: list[Rule]) -> tuple[int, float]:
+        rejected = sample.agg(F.count_if(~cascade(rules, F.col("text"))))
+        rejected.first()  # the first run also compiles
         start = time.perf_counter()
-        return measured.first()[0] / (time.perf_counter() - start)
+        return rejected.first()[0], time.perf_counter() - start
+
+    idle = measured([])[1]
+
+    def worth(rule: Rule) -> float:
+        n, seconds = measured([rule])
+        return n / max(seconds - idle, 0.001)
 
     return sorted(rules, key=worth, reverse=True)
 
