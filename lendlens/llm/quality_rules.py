@@ -15,8 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlens.operators.components import written
-
 #: Rows read from the head of the table to rank the rules.
 SAMPLE_ROWS = 500
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
@@ -128,7 +126,9 @@ def ranked(docs: DataFrame, rules: list[Rule]) -> list[Rule]:
 
     What a job takes without any rule is no rule's cost.
     """
-    sample = written(docs.select(F.col("text").cast("string")).limit(SAMPLE_ROWS), "quality-sample")
+    # Collecting reads the first files only; writing a limited table would open them all.
+    rows = docs.select(F.col("text").cast("string")).limit(SAMPLE_ROWS).collect()
+    sample = docs.sparkSession.createDataFrame(rows, "text string")
 
     def measured(rules: list[Rule]) -> tuple[int, float]:
         rejected = sample.agg(F.count_if(~cascade(rules, F.col("text"))))
