@@ -10,6 +10,7 @@ the joins only carry valid loans.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -156,18 +157,19 @@ def loan_quarantine(
 
 def orphan_checkouts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per key kind: checkout rows with a null key, with an unmatched key, and distinct unmatched keys."""
-    flagged = with_key_matches(tables["checkouts"], tables)
-    kinds = (("library", "library_id", "has_library"), ("book", "id", "has_book"), ("customer", "patron_id", "has_customer"))
-    # Counted per key first, so that distinct keys need no copy of every checkout.
-    keys = F.array(*[F.struct(F.lit(kind).alias("key_kind"), F.col(key).alias("key"), F.col(flag).alias("found")) for kind, key, flag in kinds])
-    keys = flagged.select(F.inline(keys)).where("not found").groupBy("key_kind", "key").agg(F.count("*").alias("n"))
+    kinds = (("library", "library_id", "libraries"), ("book", "id", "books"), ("customer", "patron_id", "customers"))
+    # Counted per key first: the tables are compared with keys, not with every checkout.
+    keys = F.array(*[F.struct(F.lit(kind).alias("key_kind"), F.col(key).alias("key")) for kind, key, _ in kinds])
+    keys = tables["checkouts"].select(F.inline(keys)).groupBy("key_kind", "key").agg(F.count("*").alias("n"))
+    known = [tables[name].select(F.lit(kind).alias("key_kind"), F.col("id").alias("key")) for kind, _, name in kinds]
+    keys = keys.join(reduce(DataFrame.union, known), ["key_kind", "key"], "left_anti")
     unmatched = F.col("key").isNotNull()
     counts = keys.groupBy("key_kind").agg(
         F.sum(F.when(~unmatched, F.col("n"))).alias("null_rows"),
         F.sum(F.when(unmatched, F.col("n"))).alias("unmatched_rows"),
         F.count("key").alias("unmatched_keys"),
     )
-    named = flagged.sparkSession.createDataFrame([(kind,) for kind, *_ in kinds], "key_kind string")
+    named = keys.sparkSession.createDataFrame([(kind,) for kind, *_ in kinds], "key_kind string")
     return named.join(counts, "key_kind", "left").na.fill(0)
 
 
