@@ -98,7 +98,7 @@ def _distinct_ids(df: DataFrame, flag: str) -> DataFrame:
 
 
 def with_key_matches(checkouts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``has_library``, ``has_book`` and ``has_customer`` to normalized checkouts.
+    """Add ``has_library``, ``has_book`` and ``has_customer`` to checkouts, whose keys are compared normalized.
 
     Each flag comes from a left join to the distinct ids of its table, so a
     repeated dimension id never multiplies checkout rows here.
@@ -107,9 +107,9 @@ def with_key_matches(checkouts: DataFrame, tables: Mapping[str, DataFrame]) -> D
     books = _distinct_ids(tables["books"], "has_book")
     custs = _distinct_ids(tables["customers"], "has_customer")
     out = (
-        checkouts.join(libs, checkouts["library_id"] == libs["has_library_key"], "left")
-        .join(books, checkouts["id"] == books["has_book_key"], "left")
-        .join(custs, checkouts["patron_id"] == custs["has_customer_key"], "left")
+        checkouts.join(books, normalize_text(checkouts["id"]) == books["has_book_key"], "left")
+        .join(custs, normalize_text(checkouts["patron_id"]) == custs["has_customer_key"], "left")
+        .join(libs, normalize_text(checkouts["library_id"]) == libs["has_library_key"], "left")
     )
     return out.select(
         *checkouts.columns,
@@ -125,18 +125,15 @@ def loan_quarantine(
     """Every checkout row that yields no loan fact, with the first reason it fails.
 
     ``raw_checkouts`` is the export as stored; its five columns come back
-    unchanged.  Keys and dates are judged on normalized values.
+    unchanged.  Keys and dates are judged on normalized values, made where they
+    are needed, so that the joins carry each value once.
     """
     cfg = cfg or StudyConfig()
     check_columns("checkouts", raw_checkouts)
     raw_cols = REQUIRED_COLUMNS["checkouts"]
-    base = raw_checkouts.select(
-        *[F.col(c).cast("string").alias(f"raw_{c}") for c in raw_cols],
-        *[normalize_text(F.col(c).cast("string")).alias(c) for c in raw_cols],
-    )
-    flagged = with_key_matches(base, tables)
-    out = parse_leading_date("date_checkout")
-    back = parse_leading_date("date_returned")
+    flagged = with_key_matches(raw_checkouts.select(*[F.col(c).cast("string").alias(c) for c in raw_cols]), tables)
+    out = parse_leading_date(normalize_text("date_checkout"))
+    back = parse_leading_date(normalize_text("date_returned"))
     as_of = F.lit(cfg.as_of).cast("date")
     reason = (
         F.when(~F.col("has_library"), "no_library")
@@ -151,7 +148,7 @@ def loan_quarantine(
     return (
         flagged.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
-        .select(*[F.col(f"raw_{c}").alias(c) for c in raw_cols], "reason")
+        .select(*raw_cols, "reason")
     )
 
 

@@ -11,6 +11,22 @@ from tests.conftest import data_dir
 from tests.test_incremental import copy_tables
 
 
+def joined_columns(df):
+    """Per join of the plan, the last first: the columns of its left side."""
+    node, found = df._jdf.queryExecution().optimizedPlan(), []
+    while node.children().size():
+        left = node.children().apply(0)
+        if node.nodeName() == "Join":
+            found.append([left.output().apply(i).name() for i in range(left.output().size())])
+        node = left
+    return found
+
+
+def test_quarantine_joins_carry_each_value_once(spark):
+    study = LoanStudy(spark, data_dir("sf0.001"))
+    assert len(joined_columns(facts.loan_quarantine(study.raw("checkouts"), study.tables))[-1]) == 5
+
+
 def test_orphans_are_looked_up_per_key(spark):
     # As for tables too large to broadcast.
     limit = "spark.sql.autoBroadcastJoinThreshold"
