@@ -35,3 +35,10 @@ def test_orphans_are_looked_up_per_key(spark):
     plan = facts.orphan_checkouts(LoanStudy(spark, data_dir("sf0.001")).tables)._jdf.queryExecution().optimizedPlan().toString()
     spark.conf.set(limit, before)
     assert "Aggregate [key_kind" in plan.split("Join LeftAnti")[1].splitlines()[1]
+
+
+def test_picks_join_nothing(spark, monkeypatch):
+    rows = [("a", "x"), ("a", "y"), ("a", "y"), ("b", "y"), ("c", "z"), ("b", "x")]
+    loans = spark.createDataFrame(rows, "book_id string, customer_id string")
+    monkeypatch.setattr(type(loans), "join", None)
+    assert [tuple(r)[:4] for r in coverage.widest_reach(loans).collect()] == [(1, "a", 2, 2), (2, "c", 1, 1)]
