@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlens.operators.circulation import LOAN_KEY
+from lendlens.operators.components import written
 
 #: Counts of earlier returns that ``with_history`` adds to a loan.
 HISTORY = ("customer_late", "customer_on_time", "book_late", "book_on_time")
@@ -33,7 +34,10 @@ def with_history(rows: DataFrame) -> DataFrame:
     Repeated rows stay, but count as one loan in the history of others.  A
     return on the day of checkout isn't known yet.
     """
-    loans = rows.select(*LOAN_KEY, "late_return").distinct()
+    return _joined(rows, written(rows.select(*LOAN_KEY, "late_return").distinct(), "distinct-loans"))
+
+
+def _joined(rows: DataFrame, loans: DataFrame) -> DataFrame:
     for key, name in (("customer_id", "customer"), ("book_id", "book")):
         rows = rows.join(returns_before(loans, key, name), [key, "date_checkout"])
     return rows
@@ -41,4 +45,5 @@ def with_history(rows: DataFrame) -> DataFrame:
 
 def loan_history(facts: DataFrame) -> DataFrame:
     """Each distinct loan with its outcome and what was known when it began."""
-    return with_history(facts.select(*LOAN_KEY, "late_return").distinct()).select(*LOAN_KEY, "late_return", *HISTORY)
+    loans = written(facts.select(*LOAN_KEY, "late_return").distinct(), "distinct-loans")
+    return _joined(loans, loans).select(*LOAN_KEY, "late_return", *HISTORY)

@@ -42,3 +42,8 @@ def test_picks_join_nothing(spark, monkeypatch):
     loans = spark.createDataFrame(rows, "book_id string, customer_id string")
     monkeypatch.setattr(type(loans), "join", None)
     assert [tuple(r)[:4] for r in coverage.widest_reach(loans).collect()] == [(1, "a", 2, 2), (2, "c", 1, 1)]
+
+
+def test_history_finds_distinct_loans_once(spark):
+    loans = LoanStudy(spark, data_dir("sf0.001")).facts()
+    assert not set(history.loan_history(loans.where(F.col("late_return"))).inputFiles()) & set(loans.inputFiles())
