@@ -1,7 +1,7 @@
 """Ready-made report jobs: ``job(spark, tables_dir) -> DataFrame``.
 
-Each job reads the four exports in ``tables_dir``, builds (or reuses) the
-written loan facts of the default study and returns one report.
+Each job reads the four exports in ``tables_dir``, joins the loan facts of the
+default study (or reuses the written ones) and returns one report.
 """
 
 from __future__ import annotations
@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.config import StudyConfig
 from lendlens.functions.cleaning import zip5
 from lendlens.operators import circulation, coverage, history, rates, return_curves
 from lendlens.plans.study import LoanStudy
 from lendlens.sources.exports import read_scans
 
 
-def _facts(spark: SparkSession, tables_dir: str, cfg: StudyConfig | None = None) -> DataFrame:
-    return LoanStudy(spark, tables_dir, cfg).facts()
+def _facts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The loan facts; a report that reads them more than once names its columns, which are then written."""
+    study = LoanStudy(spark, tables_dir)
+    return study.facts(*columns) if columns else study.facts_once()
 
 
 def late_by_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def late_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.category_rank(rates.late_by_category(_facts(spark, tables_dir)))
+    return rates.category_rank(rates.late_by_category(_facts(spark, tables_dir, "book_categories", "late_return")))
 
 
 def late_by_area_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,7 +192,7 @@ def return_partner_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_factor_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which attributes of book, borrower and branch matter for late returns, and how much."""
-    return circulation.factor_strength(_facts(spark, tables_dir))
+    return circulation.factor_strength(_facts(spark, tables_dir, *circulation.FACTORS, "late_return"))
 
 
 def loan_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,22 @@ def joined_columns(df):
     return found
 
 
+@pytest.mark.parametrize("report", [reports.late_by_borrower_age, reports.page_based_loan_limits, models.best_thresholds])
+def test_a_report_does_not_write_whole_loan_facts(spark, report):
+    folder = new_run_dir(spark, "test_exports")
+    copy_tables(spark, folder, 5)
+    study = LoanStudy(spark, folder)
+    before = sorted(map(tuple, report(spark, folder).collect()), key=repr)
+    assert study._key("loan_facts") not in _WRITTEN
+    study.facts()
+    assert sorted(map(tuple, report(spark, folder).collect()), key=repr) == before
+
+
+def test_branches_are_joined_last(spark):
+    tables = LoanStudy(spark, data_dir("sf0.001")).tables
+    assert all("library_name" not in columns for columns in joined_columns(facts.loan_facts(tables)))
+
+
 def test_quarantine_joins_carry_each_value_once(spark):
     study = LoanStudy(spark, data_dir("sf0.001"))
     assert len(joined_columns(facts.loan_quarantine(study.raw("checkouts"), study.tables))[-1]) == 5
