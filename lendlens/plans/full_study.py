@@ -88,7 +88,7 @@ def run_study(
     )
 
     m = model_jobs.ModelStudy(study)
-    split_path = ensure("train_test_split", m.split)
+    split_path = ensure("train_test_split", m.marked)
     study.adopt("train_test_split", split_path, m.test_fraction)
     scores_path = ensure("late_scores", m.late_scores)
     study.adopt("late_scores", scores_path, m.test_fraction)

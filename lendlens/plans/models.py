@@ -29,6 +29,8 @@ MODELS = (
     ("Model 4", "portland_postal_code", "score_home"),
 )
 SCORE_KEY = ("book_id", "customer_id", "library_id", "date_checkout", "date_returned", "late_return")
+#: What the models read of a loan.
+MODEL_COLUMNS = (*SCORE_KEY, *[predictor for _, predictor, _ in MODELS])
 METRIC_COLUMNS = (
     "model", "accuracy", "sensitivity", "specificity", "precision", "recall", "f1",
     "best_threshold", "tp", "fp", "fn", "tn",
@@ -50,15 +52,24 @@ class ModelStudy:
 
     def split(self) -> DataFrame:
         """Loan facts with ``is_test`` (written once)."""
-        def build():
-            return stratified_split(self.study.facts(), LABEL, self.cfg.split_seed, self.test_fraction)
-        return self.study.written("train_test_split", build, self.test_fraction)
+        return self.study.written("train_test_split", self.marked, self.test_fraction)
+
+    def marked(self, *columns: str) -> DataFrame:
+        """The written loan facts, or at least ``columns`` of them, with ``is_test``."""
+        return stratified_split(self.study.facts(*columns), LABEL, self.cfg.split_seed, self.test_fraction)
+
+    def rows(self) -> DataFrame:
+        """What the models read of the split loans, written once unless the whole split is."""
+        if self.study.has("train_test_split", self.test_fraction):
+            return self.split()
+        build = lambda: self.marked(*MODEL_COLUMNS).select(*MODEL_COLUMNS, "is_test")
+        return self.study.written("model_rows", build, self.test_fraction)
 
     def train(self) -> DataFrame:
-        return self.split().where(~F.col("is_test"))
+        return self.rows().where(~F.col("is_test"))
 
     def test(self) -> DataFrame:
-        return self.split().where(F.col("is_test"))
+        return self.rows().where(F.col("is_test"))
 
     def pages_fit(self) -> DataFrame:
         """Intercept, slope, rows used and convergence of the pages model."""
@@ -223,7 +234,7 @@ def score_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     threshold = best[0]["best_threshold"] if best else None
 
     def build():
-        facts = m.study.facts()
+        facts = m.study.facts(*MODEL_COLUMNS)
         score = m.pages_score()
         out = facts.select(
             "book_id", "customer_id", "library_id", "date_checkout", "date_returned", "book_pages",
@@ -243,4 +254,4 @@ def late_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_model_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much better late returns are predicted when earlier returns are known, not only the page count."""
-    return history_model.late_model_with_history(_models(spark, tables_dir).split())
+    return history_model.late_model_with_history(_models(spark, tables_dir).rows())
