@@ -13,6 +13,12 @@ from lendlens.operators.joins import broadcast_if_small
 #: Personal traits, the first to be hidden first.
 TRAITS = ("customer_gender", "birth_decade", "customer_occupation", "customer_education", "portland_postal_code")
 
+#: The columns of the loan facts that ``publishable_loans`` reads.
+PUBLISHED_FROM = (
+    "customer_id", "customer_gender", "customer_birth_date", "customer_occupation", "customer_education",
+    "portland_postal_code", "book_pages", "book_categories", "date_checkout", "date_diff", "late_return",
+)
+
 
 def hidden_traits(holders: DataFrame, least: int) -> DataFrame:
     """How many traits to hide for each combination of them; combinations that stay too rare are left out.
