@@ -181,7 +181,7 @@ def peak_copies_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_based_loan_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loan limit that makes longer books late no more often than the shortest ones are today."""
-    return circulation.loan_limits(_facts(spark, tables_dir))
+    return circulation.loan_limits(_facts(spark, tables_dir, "book_pages_range", "date_diff"))
 
 
 def return_partner_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
