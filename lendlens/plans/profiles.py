@@ -9,7 +9,7 @@ from lendlens.plans.study import LoanStudy
 
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return LoanStudy(spark, tables_dir).facts()
+    return LoanStudy(spark, tables_dir).facts("book_pages", "book_pages_range", "date_diff", "late_return")
 
 
 def pages_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
