@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lendlens.operators import coverage, facts, history
 from lendlens.plans import models, reports
+from lendlens.plans.full_study import run_study
 from lendlens.plans.study import _WRITTEN, LoanStudy
-from lendlens.workspace import new_run_dir
+from lendlens.workspace import list_dirs, new_run_dir
 from tests.conftest import data_dir
 from tests.test_incremental import copy_tables
 
@@ -63,3 +64,21 @@ def test_picks_join_nothing(spark, monkeypatch):
 def test_history_finds_distinct_loans_once(spark):
     loans = LoanStudy(spark, data_dir("sf0.001")).facts()
     assert not set(history.loan_history(loans.where(F.col("late_return"))).inputFiles()) & set(loans.inputFiles())
+
+
+def test_quarantine_leaves_checkouts_in_place(spark):
+    # As for tables too large to broadcast.
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, -1)
+    study = LoanStudy(spark, data_dir("sf0.001"))
+    plan = facts.loan_quarantine(study.raw("checkouts"), study.tables)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_study_writes_titles_once(spark):
+    place = new_run_dir(spark, "test_study")
+    run_study(spark, data_dir("sf0.001"), place)
+    written = {name: spark.read.parquet(f"{place}/{name}/*").columns for name in list_dirs(spark, place)}
+    assert {name for name, columns in written.items() if "book_title" in columns} == {"loan_facts", "top_late_titles"}
