@@ -22,6 +22,7 @@ from lendlens.functions.cleaning import (
     parse_leading_date,
     strip_brackets,
 )
+from lendlens.operators.components import written
 from lendlens.operators.quantiles import approx_quantiles, exact_quantiles, frequencies
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -197,6 +198,29 @@ def unparsed_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def unpaired_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Rows left over after pairing them one-to-one with equal ``others``, which have the same text columns.
+
+    Both tables are cut into slices by a hash of the row.  Slices with the same
+    number of rows and the same sums of two hashes hold equal rows; only rows of
+    the other slices are moved and compared.
+    """
+    # Spark's hashes skip nulls, so a null stands as text that no value has.
+    values = [F.coalesce(F.col(c), F.lit("\u0000")) for c in rows.columns]
+    row_hash, most = F.xxhash64(*values), F.lit(2**31 - 1)
+    slice_of = F.shiftrightunsigned(row_hash, 48).alias("slice")
+    hashes = (F.lit(1), F.pmod(row_hash, most), F.pmod(F.hash(*values).cast("bigint"), most))
+
+    def summed(table: DataFrame, sign: int) -> DataFrame:
+        return table.select(slice_of, *[(sign * h).alias(name) for h, name in zip(hashes, "nab")])
+
+    sums = summed(rows, 1).union(summed(others, -1)).groupBy("slice").agg(*[F.sum(name).alias(name) for name in "nab"])
+    # At most 65,536 slices.
+    differing = F.broadcast(written(sums.where("n != 0 or a != 0 or b != 0").select("slice"), "differing-slices"))
+    left, right = (t.select("*", slice_of).join(differing, "slice", "left_semi").select(*rows.columns) for t in (rows, others))
+    return left.exceptAll(right)
+
+
 def repeated_checkout_rows(raw_checkouts: DataFrame) -> DataFrame:
     """Checkout rows exported more than once, with their number of copies."""
     cols = ["id", "patron_id", "library_id", "date_checkout", "date_returned"]

@@ -53,7 +53,7 @@ def read_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_csv_export(raw.select(*reversed(raw.columns)), path)
         back = read_csv_export(spark, name, path)
         cols = list(REQUIRED_COLUMNS[name])
-        left = back.select(*cols).exceptAll(table.select(*cols))
+        left = profiling.unpaired_rows(back.select(*cols), table.select(*cols))
         tally = back.select(F.lit(1).alias("r"), F.lit(0).alias("m")).unionByName(
             left.select(F.lit(0).alias("r"), F.lit(1).alias("m"))
         )

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lendlens.operators import coverage, facts, history
+from lendlens.operators import coverage, facts, history, profiling
 from lendlens.plans import models, reports
 from lendlens.plans.full_study import run_study
 from lendlens.plans.study import _WRITTEN, LoanStudy
@@ -82,3 +82,13 @@ def test_study_writes_titles_once(spark):
     run_study(spark, data_dir("sf0.001"), place)
     written = {name: spark.read.parquet(f"{place}/{name}/*").columns for name in list_dirs(spark, place)}
     assert {name for name, columns in written.items() if "book_title" in columns} == {"loan_facts", "top_late_titles"}
+
+
+def test_only_slices_that_differ_are_compared_by_row(spark):
+    rows = [("a", None), ("a", None), (None, "a"), ("b", "c"), ("b", "c"), ("d", "e")]
+    left = spark.createDataFrame(rows, "x string, y string")
+    right = spark.createDataFrame([("a", None), ("b", "c"), ("b", "c"), ("d", "e"), ("a", "a")], "x string, y string")
+    found = profiling.unpaired_rows(left, right)
+    assert sorted(map(tuple, found.collect()), key=repr) == [("a", None), (None, "a")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi") == 2
+    assert profiling.unpaired_rows(left, left).count() == 0
