@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lendlens.config import StudyConfig
+from lendlens.operators.dimensions import checkout_dates
 from lendlens.operators.facts import loan_facts, loan_quarantine, orphan_checkouts
 from lendlens.sources.exports import REQUIRED_COLUMNS, normalize
 
@@ -83,3 +84,17 @@ def test_orphans(spark):
     _, t = tables(spark)
     got = {r["key_kind"]: (r["null_rows"], r["unmatched_rows"], r["unmatched_keys"]) for r in orphan_checkouts(t).collect()}
     assert got == {"library": (1, 1, 1), "book": (1, 0, 0), "customer": (0, 1, 1)}
+
+
+def _dates_parsed(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(")
+
+
+def test_each_date_is_parsed_once_a_row(spark, tmp_path):
+    """Parsing dates is the costliest step over checkouts, so filters on dates don't repeat it."""
+    columns = "id string, patron_id string, library_id string, date_checkout string, date_returned string"
+    spark.createDataFrame([("b", "c", "l", "2018-01-02", "2018-01-05")], columns).write.parquet(f"{tmp_path}/checkouts")
+    checkouts = spark.read.parquet(f"{tmp_path}/checkouts")
+    known = {name: spark.createDataFrame([(key,)], "id string") for name, key in (("libraries", "l"), ("books", "b"), ("customers", "c"))}
+    assert _dates_parsed(checkout_dates(checkouts).where("valid")) == 2
+    assert _dates_parsed(loan_quarantine(checkouts, known)) == 2
