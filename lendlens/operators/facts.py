@@ -19,13 +19,14 @@ from lendlens.config import StudyConfig
 from lendlens.functions.cleaning import normalize_text, parse_entered_date
 from lendlens.operators.components import written
 from lendlens.operators.dimensions import (
+    LIBRARY_COLUMNS,
     checkout_dates,
     clean_books,
     clean_customers,
     clean_libraries,
     with_parsed_dates,
 )
-from lendlens.operators.joins import broadcast_if_small
+from lendlens.operators.joins import broadcast_if_small, join_ids
 from lendlens.sources.exports import REQUIRED_COLUMNS, check_columns
 
 LOAN_FACT_COLUMNS: tuple[str, ...] = (
@@ -52,7 +53,11 @@ MAX_UNKNOWN_KEYS = 1_000_000
 
 
 def loan_facts(
-    tables: Mapping[str, DataFrame], cfg: StudyConfig | None = None, carry: tuple[str, ...] = (), together: str | None = None
+    tables: Mapping[str, DataFrame],
+    cfg: StudyConfig | None = None,
+    carry: tuple[str, ...] = (),
+    together: str | None = None,
+    columns: tuple[str, ...] = LOAN_FACT_COLUMNS,
 ) -> DataFrame:
     """Valid loans of the study year joined to cleaned branches, books and card holders.
 
@@ -63,7 +68,8 @@ def loan_facts(
     book lie together, where its values take little room once written.  Branches
     come last, so that no shuffle carries their names and addresses.  Checkout columns named in ``carry``
     are appended to the output.  ``together`` names a column whose equal values
-    are brought into few partitions, for writing.
+    are brought into few partitions, for writing.  With ``columns``, only those
+    are returned, and loans don't move for a table of which none is read.
     """
     cfg = cfg or StudyConfig()
     for name in REQUIRED_COLUMNS:
@@ -76,11 +82,22 @@ def loan_facts(
     libraries = broadcast_if_small(clean_libraries(tables["libraries"], cfg), size_of=tables["libraries"])
     books = clean_books(tables["books"], cfg)
     customers = clean_customers(tables["customers"], cfg)
-    joined = loans.join(customers, "customer_id", "inner").join(books, "book_id", "inner")
+    joined, moving = loans, []
+    if not set(columns) & set(LIBRARY_COLUMNS[1:]):
+        joined = joined.join(libraries.select("library_id"), "library_id", "inner")
+    for table, key, exported in ((customers, "customer_id", "patron_id"), (books, "book_id", "id")):
+        if set(columns) & (set(table.columns) - {key}):
+            moving.append((table, key))
+        else:
+            joined = join_ids(joined, table.select(key), tables["checkouts"].select(F.col(exported).alias(key)))
+    for table, key in moving:
+        joined = joined.join(table, key, "inner")
     if together:
         # Rebalancing gives a value few partitions, yet splits a very large one over tasks.
         joined = joined.hint("rebalance", together)
-    return joined.join(libraries, "library_id", "inner").select(*LOAN_FACT_COLUMNS, *carry)
+    if set(columns) & set(LIBRARY_COLUMNS[1:]):
+        joined = joined.join(libraries, "library_id", "inner")
+    return joined.select(*columns, *carry)
 
 
 def recovered_loan_facts(tables: Mapping[str, DataFrame], cfg: StudyConfig | None = None) -> DataFrame:

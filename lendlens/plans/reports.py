@@ -21,6 +21,11 @@ def _facts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return study.facts(*columns) if columns else study.facts_once()
 
 
+def _joined(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The loan facts for a report that reads ``columns`` of them once and leaves out books or card holders."""
+    return LoanStudy(spark, tables_dir).facts_once(*columns)
+
+
 def late_by_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Are longer books returned late more often?  Late share per book-length bucket."""
     return rates.late_by_pages(_facts(spark, tables_dir))
@@ -56,11 +61,11 @@ def late_by_area_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_by_education_occupation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.late_by_education_occupation(_facts(spark, tables_dir))
+    return rates.late_by_education_occupation(_joined(spark, tables_dir, "customer_education", "customer_occupation", "late_return"))
 
 
 def late_by_postal_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.late_by_postal_pair(_facts(spark, tables_dir))
+    return rates.late_by_postal_pair(_joined(spark, tables_dir, "library_postal_code", "customer_postal_code", "late_return"))
 
 
 def late_by_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,11 +77,11 @@ def late_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.late_by_gender(_facts(spark, tables_dir))
+    return rates.late_by_gender(_joined(spark, tables_dir, "customer_gender", "late_return"))
 
 
 def late_by_birth_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.late_by_birth_decade(_facts(spark, tables_dir))
+    return rates.late_by_birth_decade(_joined(spark, tables_dir, "customer_birth_date", "late_return"))
 
 
 def late_by_library(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +136,7 @@ def late_rate_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def home_area_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.home_area_summary(_facts(spark, tables_dir))
+    return rates.home_area_summary(_joined(spark, tables_dir, "portland_postal_code"))
 
 
 def customer_late_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.config import StudyConfig
-from lendlens.operators.facts import loan_facts
+from lendlens.operators.facts import LOAN_FACT_COLUMNS, loan_facts
 from lendlens.sources.exports import (
     DIMENSION_NAMES,
     TABLE_NAMES,
@@ -108,13 +108,15 @@ class LoanStudy:
             return self.written("loan_facts", lambda: loan_facts(self.tables, self.cfg).select(*columns), *columns)
         return self.written("loan_facts", lambda: loan_facts(self.tables, self.cfg))
 
-    def facts_once(self) -> DataFrame:
-        """The loan facts for a report that reads them once.
+    def facts_once(self, *columns: str) -> DataFrame:
+        """The loan facts, or at least ``columns`` of them, for a report that reads them once.
 
         They are read from the written table if there is one, else joined on
         the way, which only moves the columns that the report uses.
         """
-        return self.facts() if self.has("loan_facts") else loan_facts(self.tables, self.cfg)
+        if self.has("loan_facts"):
+            return self.facts()
+        return loan_facts(self.tables, self.cfg, columns=columns or LOAN_FACT_COLUMNS)
 
     def facts_path(self) -> str:
         self.facts()

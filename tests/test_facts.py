@@ -98,3 +98,13 @@ def test_each_date_is_parsed_once_a_row(spark, tmp_path):
     known = {name: spark.createDataFrame([(key,)], "id string") for name, key in (("libraries", "l"), ("books", "b"), ("customers", "c"))}
     assert _dates_parsed(checkout_dates(checkouts).where("valid")) == 2
     assert _dates_parsed(loan_quarantine(checkouts, known)) == 2
+
+
+def test_fewer_columns_give_the_same_loans(spark):
+    """A repeated id still repeats its loans, and an unknown or missing one drops them, if nothing else of its table is read."""
+    _, exports = tables(spark)
+    whole = loan_facts(exports, CFG)
+    for columns in (("customer_education", "late_return"), ("book_pages", "book_id"), ("library_name",), ("customer_id", "date_diff")):
+        some = loan_facts(exports, CFG, columns=columns)
+        assert some.columns == list(columns)
+        assert sorted(some.collect(), key=repr) == sorted(whole.select(*columns).collect(), key=repr)

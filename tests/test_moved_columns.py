@@ -92,3 +92,12 @@ def test_only_slices_that_differ_are_compared_by_row(spark):
     assert sorted(map(tuple, found.collect()), key=repr) == [("a", None), (None, "a")]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi") == 2
     assert profiling.unpaired_rows(left, left).count() == 0
+
+
+@pytest.mark.parametrize("report, unread", [
+    (reports.late_by_education_occupation, "books"),
+])
+def test_loans_are_not_joined_to_a_table_of_which_nothing_is_read(spark, report, unread):
+    folder = new_run_dir(spark, "test_exports")
+    copy_tables(spark, folder, 5)
+    assert not [file for file in report(spark, folder).inputFiles() if f"/{unread}/" in file]
