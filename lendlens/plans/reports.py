@@ -160,18 +160,14 @@ def late_same_postal_code(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _facts_with_zip5(study: LoanStudy) -> DataFrame:
     from lendlens.operators.dimensions import checkout_dates
-    from lendlens.operators.joins import broadcast_if_small
+    from lendlens.operators.joins import broadcast_if_small, join_ids
 
     t = study.tables
     loans = checkout_dates(t["checkouts"], study.cfg).where(F.col("valid")).select("book_id", "customer_id", "library_id", "late_return")
     libs = broadcast_if_small(t["libraries"].select(F.col("id").alias("library_id"), zip5("postal_code").alias("library_zip5")))
     books = t["books"].select(F.col("id").alias("book_id"))
     custs = t["customers"].select(F.col("id").alias("customer_id"), zip5("zipcode").alias("customer_zip5"))
-    return (
-        loans.join(libs, "library_id")
-        .join(books, "book_id")
-        .join(custs, "customer_id")
-    )
+    return join_ids(loans.join(libs, "library_id"), books, t["checkouts"].select(F.col("id").alias("book_id"))).join(custs, "customer_id")
 
 
 def late_by_checkout_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
