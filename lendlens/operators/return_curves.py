@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendlens.config import StudyConfig
 from lendlens.functions.cleaning import parse_leading_date
 from lendlens.operators.dimensions import clean_books
-from lendlens.operators.joins import broadcast_if_small
+from lendlens.operators.joins import broadcast_if_small, join_ids
 
 
 def followed_loans(tables: Mapping[str, DataFrame], as_of: dt.date | None = None, cfg: StudyConfig | None = None) -> DataFrame:
@@ -44,7 +44,8 @@ def followed_loans(tables: Mapping[str, DataFrame], as_of: dt.date | None = None
     libraries = broadcast_if_small(tables["libraries"].select(F.col("id").alias("library_id")))
     books = clean_books(tables["books"], cfg).select("book_id", "book_pages_range")
     customers = tables["customers"].select(F.col("id").alias("customer_id"))
-    return loans.join(libraries, "library_id").join(books, "book_id").join(customers, "customer_id")
+    loans = join_ids(loans.join(libraries, "library_id"), customers, tables["checkouts"].select(F.col("patron_id").alias("customer_id")))
+    return loans.join(books, "book_id")
 
 
 def shares_out(loans: DataFrame) -> DataFrame:
