@@ -98,6 +98,7 @@ def test_only_slices_that_differ_are_compared_by_row(spark):
     (reports.late_by_education_occupation, "books"),
     (reports.return_partner_branches, "books"),
     (reports.loan_return_curves, "customers"),
+    (reports.due_loan_risks, "customers"),
 ])
 def test_loans_are_not_joined_to_a_table_of_which_nothing_is_read(spark, report, unread):
     folder = new_run_dir(spark, "test_exports")
