@@ -94,7 +94,7 @@ def late_model_with_history(split: DataFrame) -> DataFrame:
     the other rows and compared on the test rows, always one row per model.
     Loans without a page count are left out, but known as history.
     """
-    rows = with_history(split).where(F.col("book_pages").isNotNull())
+    rows = with_history(split, "is_test", "book_pages", "late_return").where(F.col("book_pages").isNotNull())
     keys = ["is_test", *MODELS["pages_history"]]
     counts = written(rows.groupBy(*keys).agg(F.count("*").alias("n"), F.count_if("late_return").alias("k")), "history-counts")
     sizes = dict(counts.groupBy("is_test").agg(F.sum("n")).collect())

@@ -257,4 +257,4 @@ def late_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_model_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much better late returns are predicted when earlier returns are known, not only the page count."""
-    return history_model.late_model_with_history(_models(spark, tables_dir).rows())
+    return history_model.late_model_with_history(_models(spark, tables_dir).marked(*SCORE_KEY, "book_pages"))

@@ -105,7 +105,7 @@ class LoanStudy:
         Where the whole table isn't written yet, only those are joined and written.
         """
         if columns and not self.has("loan_facts"):
-            return self.written("loan_facts", lambda: loan_facts(self.tables, self.cfg).select(*columns), *columns)
+            return self.written("loan_facts", lambda: loan_facts(self.tables, self.cfg, columns=columns), *columns)
         return self.written("loan_facts", lambda: loan_facts(self.tables, self.cfg))
 
     def facts_once(self, *columns: str) -> DataFrame:

@@ -104,3 +104,23 @@ def test_loans_are_not_joined_to_a_table_of_which_nothing_is_read(spark, report,
     folder = new_run_dir(spark, "test_exports")
     copy_tables(spark, folder, 5)
     assert not [file for file in report(spark, folder).inputFiles() if f"/{unread}/" in file]
+
+
+def test_history_moves_loans_once_per_book_and_borrower(spark):
+    # As for tables too large to broadcast.
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, -1)
+    rows = history.with_history(LoanStudy(spark, data_dir("sf0.001")).facts(), "late_return")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set(limit, before)
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
+def test_history_model_does_not_move_loans_for_card_holders(spark):
+    folder = new_run_dir(spark, "test_exports")
+    copy_tables(spark, folder, 5)
+    study = LoanStudy(spark, folder)
+    models.late_model_with_history(spark, folder)
+    written = [spark.read.parquet(path).columns for key, path in _WRITTEN.items() if key[1] in ("loan_facts", "model_rows") and key[3] == study._key("")[3]]
+    assert len(written) == 1 and "customer_education" not in written[0]
