@@ -18,9 +18,10 @@ from lendlens.operators.quantiles import exact_quantiles
 INF = float("inf")
 
 
-def outcomes(loans: DataFrame, keys: Sequence[str], label: str = "late_return") -> DataFrame:
-    """Late (``pos``) and on-time (``neg``) loans per combination of ``keys``."""
-    return loans.groupBy(*keys).agg(F.count_if(F.col(label)).alias("pos"), F.count_if(~F.col(label)).alias("neg"))
+def outcomes(loans: DataFrame, keys: Sequence[str], label: str = "late_return", times: str = "1") -> DataFrame:
+    """Late (``pos``) and on-time (``neg``) loans per combination of ``keys``; a row stands for ``times`` loans."""
+    pos, neg = F.expr(f"sum(if({label}, {times}, 0))"), F.expr(f"sum(if(not {label}, {times}, 0))")
+    return loans.groupBy(*keys).agg(pos.alias("pos"), neg.alias("neg"))
 
 
 def directions(counts: DataFrame, by: Sequence[str]) -> DataFrame:

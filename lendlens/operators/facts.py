@@ -46,6 +46,9 @@ QUARANTINE_REASONS: tuple[str, ...] = (
     "returned_before_checkout", "after_as_of", "not_2018",
 )
 
+#: Columns of a book that are wider than all that is usually read of a card holder.
+WIDE_BOOK_COLUMNS = {"book_title", "book_authors", "book_publisher", "book_categories"}
+
 #: Keys of a checkout: what they name, their column, and the table that they are the ids of.
 KEY_KINDS = (("library", "library_id", "libraries"), ("book", "id", "books"), ("customer", "patron_id", "customers"))
 #: The most keys without a row that are sent to every task, some tens of megabytes.
@@ -65,7 +68,8 @@ def loan_facts(
     and are broadcast after a size check; books and card holders grow with the
     data and are left to the optimizer.  Books, the widest, are joined after card
     holders, so that no shuffle carries titles and authors, and the loans of a
-    book lie together, where its values take little room once written.  Branches
+    book lie together, where its values take little room once written.  Where only
+    their narrow columns are read, they are joined before.  Branches
     come last, so that no shuffle carries their names and addresses.  Checkout columns named in ``carry``
     are appended to the output.  ``together`` names a column whose equal values
     are brought into few partitions, for writing.  With ``columns``, only those
@@ -90,6 +94,8 @@ def loan_facts(
             moving.append((table, key))
         else:
             joined = join_ids(joined, table.select(key), tables["checkouts"].select(F.col(exported).alias(key)))
+    if not set(columns) & WIDE_BOOK_COLUMNS:
+        moving.reverse()
     for table, key in moving:
         joined = joined.join(table, key, "inner")
     if together:

@@ -29,12 +29,14 @@ def sigmoid(eta: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
 
 
-def predictor_counts(train: DataFrame, x: str, label: str, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Rows and late rows per group and non-null predictor value."""
+def predictor_counts(
+    train: DataFrame, x: str, label: str, group_cols: Sequence[str] = (), times: str = "1"
+) -> DataFrame:
+    """Rows and late rows per group and non-null predictor value; a row of ``train`` stands for ``times`` rows."""
     return (
         train.where(F.col(x).isNotNull() & F.col(label).isNotNull())
         .groupBy(*group_cols, F.col(x).cast("double").alias("x"))
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label)).alias("k"))
+        .agg(F.expr(f"sum({times})").alias("n"), F.expr(f"sum(if({label}, {times}, 0))").alias("k"))
     )
 
 
@@ -139,12 +141,15 @@ def fit_logit_1d(
     return spark.createDataFrame(rows, schema)
 
 
-def level_rates(train: DataFrame, level: str, label: str) -> DataFrame:
-    """Fitted probabilities of a one-factor logistic model: each level's training late share."""
+def level_rates(train: DataFrame, level: str, label: str, times: str = "1") -> DataFrame:
+    """Fitted probabilities of a one-factor logistic model: each level's training late share.
+
+    A row of ``train`` stands for ``times`` rows.
+    """
     return (
         train.where(F.col(level).isNotNull())
         .groupBy(level)
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label)).alias("late_rows"))
+        .agg(F.expr(f"sum({times})").alias("rows"), F.expr(f"sum(if({label}, {times}, 0))").alias("late_rows"))
         .withColumn("fitted_probability", F.col("late_rows") / F.col("rows"))
     )
 

@@ -28,9 +28,10 @@ MODELS = (
     ("Model 3", "customer_occupation", "score_occupation"),
     ("Model 4", "portland_postal_code", "score_home"),
 )
+PREDICTORS = tuple(predictor for _, predictor, _ in MODELS)
 SCORE_KEY = ("book_id", "customer_id", "library_id", "date_checkout", "date_returned", "late_return")
 #: What the models read of a loan.
-MODEL_COLUMNS = (*SCORE_KEY, *[predictor for _, predictor, _ in MODELS])
+MODEL_COLUMNS = (*SCORE_KEY, *PREDICTORS)
 METRIC_COLUMNS = (
     "model", "accuracy", "sensitivity", "specificity", "precision", "recall", "f1",
     "best_threshold", "tp", "fp", "fn", "tn",
@@ -68,6 +69,17 @@ class ModelStudy:
         """What the models read of the loans, with ``is_test``."""
         return self.marked(*MODEL_COLUMNS).select(*MODEL_COLUMNS, "is_test")
 
+    def counts(self, is_test: bool) -> DataFrame:
+        """How many (``times``) training or test loans have each outcome and combination of predictors, written once.
+
+        Fits and evaluations only need these few rows, so loans aren't written again with their part of the split.
+        """
+        def build():
+            whole = self.study.has("train_test_split", self.test_fraction) or self.study.has("model_rows", self.test_fraction)
+            rows = self.rows() if whole else self.marked_rows()
+            return rows.groupBy("is_test", LABEL, *PREDICTORS).agg(F.count(F.lit(1)).alias("times"))
+        return self.study.written("model_counts", build, self.test_fraction).where(F.col("is_test") == is_test)
+
     def train(self) -> DataFrame:
         return self.rows().where(~F.col("is_test"))
 
@@ -76,7 +88,7 @@ class ModelStudy:
 
     def pages_fit(self) -> DataFrame:
         """Intercept, slope, rows used and convergence of the pages model."""
-        return fit_logit_1d(predictor_counts(self.train(), "book_pages", LABEL))
+        return fit_logit_1d(predictor_counts(self.counts(is_test=False), "book_pages", LABEL, times="times"))
 
     def pages_coefficients(self) -> tuple[float | None, float | None]:
         if self._fit is None:
@@ -92,22 +104,22 @@ class ModelStudy:
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
         """``rows``, which hold the four predictors, with the four model scores."""
-        train = self.train()
+        train = self.counts(is_test=False)
         out = rows.withColumn("score_pages", self.pages_score())
         for _, col, score in MODELS[1:]:
-            rates = level_rates(train, col, LABEL).select(col, F.col("fitted_probability").alias(score))
+            rates = level_rates(train, col, LABEL, "times").select(col, F.col("fitted_probability").alias(score))
             out = out.join(broadcast_if_small(rates), col, "left")
         return out
 
     def late_scores(self) -> DataFrame:
         """Every test row with the four model scores."""
-        rows = self.test().select(*SCORE_KEY, *[predictor for _, predictor, _ in MODELS])
+        rows = self.test().select(*SCORE_KEY, *PREDICTORS)
         return self.with_scores(rows).select(*SCORE_KEY, *[s for _, _, s in MODELS])
 
     def score_counts(self) -> DataFrame:
         """Late and on-time test rows per model and score (written once)."""
         def build():
-            values = ev.outcomes(self.test(), [predictor for _, predictor, _ in MODELS])
+            values = ev.outcomes(self.counts(is_test=True), PREDICTORS, times="times")
             pairs = ", ".join(f"'{m}', {s}" for m, _, s in MODELS)
             long = self.with_scores(values).selectExpr(f"stack({len(MODELS)}, {pairs}) AS (model, score)", "pos", "neg")
             return summed(long)
@@ -194,10 +206,10 @@ def model_comparison_standard(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def segment_models(m: ModelStudy, segment: str, convention: str = "study") -> DataFrame:
     """Per level of ``segment`` in the training rows: a pages model fitted and evaluated on that level."""
-    train = m.train().where(F.col(segment).isNotNull())
-    fits = fit_logit_1d(predictor_counts(train, "book_pages", LABEL, [segment]), [segment])
+    train = m.counts(is_test=False).where(F.col(segment).isNotNull())
+    fits = fit_logit_1d(predictor_counts(train, "book_pages", LABEL, [segment], "times"), [segment])
     model_name = F.concat(F.lit("Model "), F.col(segment)).alias("model")
-    test = ev.outcomes(m.test(), [segment, "book_pages"])
+    test = ev.outcomes(m.counts(is_test=True), [segment, "book_pages"], times="times")
     test = test.join(broadcast_if_small(fits.select(segment, "intercept", "slope")), segment, "inner")
     score = sigmoid(F.col("intercept") + F.col("slope") * F.col("book_pages")).alias("score")
     scored = summed(test.select(model_name, score, "pos", "neg"))

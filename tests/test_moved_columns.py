@@ -124,3 +124,13 @@ def test_history_model_does_not_move_loans_for_card_holders(spark):
     models.late_model_with_history(spark, folder)
     written = [spark.read.parquet(path).columns for key, path in _WRITTEN.items() if key[1] in ("loan_facts", "model_rows") and key[3] == study._key("")[3]]
     assert len(written) == 1 and "customer_education" not in written[0]
+
+
+def test_models_do_not_write_the_loans_again(spark):
+    folder = new_run_dir(spark, "test_exports")
+    copy_tables(spark, folder, 5)
+    study = LoanStudy(spark, folder)
+    models.model_auc(spark, folder)
+    assert not study.has("model_rows", study.cfg.test_fraction)
+    counts = models.ModelStudy(study).counts(is_test=True)
+    assert counts.agg(F.sum("times")).first()[0] == models.ModelStudy(study).test().count()
