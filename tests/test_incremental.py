@@ -92,6 +92,32 @@ def test_running_rates_match_batch(spark):
     assert got == want
 
 
+def test_running_rates_resume_after_a_stop(spark):
+    study = LoanStudy(spark, data_dir("sf0.001"))
+    dims = {n: study.tables[n] for n in ("libraries", "books", "customers")}
+    raw = spark.read.parquet(table_path(data_dir("sf0.001"), "checkouts"))
+    run, keys = new_run_dir(spark, "test_rates"), ["library_id", "library_name"]
+    commits = f"{run}/chk/commits".replace("file:", "")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    # As for tables too large to broadcast.
+    spark.conf.set(limit, -1)
+    for part in raw.randomSplit([0.4, 0.3, 0.3], seed=7):
+        part.write.mode("append").parquet(f"{run}/checkouts")
+        for stopped in (True, False):
+            stream = streaming.checkout_stream(spark, f"{run}/checkouts")
+            streaming.run_running_rates(stream, dims, keys, f"{run}/out", f"{run}/chk", study.cfg)
+            # Stopped between writing counts and recording progress, then run again.
+            last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+            if stopped:
+                os.remove(f"{commits}/{last}")
+                os.remove(f"{commits}/.{last}.crc")
+    spark.conf.set(limit, before)
+    assert last == 2
+    want = study.facts().groupBy(*keys).agg(F.count("*"), F.avg(F.col("late_return").cast("int"))).collect()
+    assert_same(streaming.read_running_rates(spark, f"{run}/out", keys), [tuple(x) for x in want])
+
+
 def test_study_resumes_with_completed_outputs(spark):
     out_dir = new_run_dir(spark, "test_study")
     first = {r[0]: r[1] for r in run_study(spark, data_dir("sf0.001"), out_dir).collect()}

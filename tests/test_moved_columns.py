@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlens.operators import coverage, facts, history, profiling
-from lendlens.plans import models, reports
+from lendlens.plans import models, reports, streams
 from lendlens.plans.full_study import run_study
 from lendlens.plans.study import _WRITTEN, LoanStudy
+from lendlens.streaming import loans
 from lendlens.workspace import list_dirs, new_run_dir
 from tests.conftest import data_dir
 from tests.test_incremental import copy_tables
@@ -134,3 +135,17 @@ def test_models_do_not_write_the_loans_again(spark):
     assert not study.has("model_rows", study.cfg.test_fraction)
     counts = models.ModelStudy(study).counts(is_test=True)
     assert counts.agg(F.sum("times")).first()[0] == models.ModelStudy(study).test().count()
+
+
+def test_running_rates_leave_loans_in_place(spark, monkeypatch):
+    read = []
+
+    def facts_of(tables, cfg, columns):
+        out = facts.loan_facts(tables, cfg, columns=columns)
+        read.extend(file for file in out.inputFiles() if "/books/" in file or "/customers/" in file)
+        return out
+
+    monkeypatch.setattr(loans, "loan_facts", facts_of)
+    folder = new_run_dir(spark, "test_exports")
+    copy_tables(spark, folder, 5)
+    assert streams.late_by_library_stream(spark, folder).count() and not read
